@@ -61,8 +61,9 @@ def dense_rank_ids(df: DataFrame, order: Sequence[Column], name: str = "row_numb
     each row's position inside its partition comes from
     ``monotonically_increasing_id`` and the offsets of earlier partitions
     from a per-partition count, a table with one row per partition that is
-    broadcast back.  One shuffle, spread over all tasks, deterministic for a
-    total order so recomputed tasks give the same numbers.
+    broadcast back.  The placed rows are checkpointed once, so the counts
+    and the positions come from the same partitions and a lost executor
+    cannot renumber anything.  One shuffle, spread over all tasks.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -72,6 +73,7 @@ def dense_rank_ids(df: DataFrame, order: Sequence[Column], name: str = "row_numb
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+        .checkpoint()
     )
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -66,6 +66,16 @@ SIGNALS = _struct(
 )
 SIGNAL_COLUMNS = tuple(f.name for f in SIGNALS.fields)
 
+# Landed responses and items set aside by a load, each with its reason.
+QUARANTINE = _struct(("keyword", S), ("fetched_at", TS), ("status", I), ("position", I),
+                     ("reason", S), ("raw", S))
+
+# Keyword summary and anomaly tables of the hourly keyword check.
+KEYWORD_SUMMARY = _struct(("dt", S), ("keyword", S), ("avg_price", L), ("min_price", L), ("max_price", L),
+                          ("rows", L))
+KEYWORD_ANOMALY = _struct(("id", S), ("keyword", S), ("avg_price", L), ("min_price", L), ("max_price", L),
+                          ("anomal", I), ("diff_pct", D))
+
 # Outbox of chat messages: one JSON payload per message.
 OUTBOX = _struct(("kind", S), ("key", S), ("text", S), ("payload", S), ("written_at", TS))
 

@@ -152,6 +152,7 @@ class AppendTable(_Numbered):
         super().__init__(spark, root)
         self.schema = schema
         self.seeds = list(seeds)
+        self.last_segment: int | None = None
 
     def paths(self) -> list[str]:
         return self.seeds + [self._folder(n) for n in self._committed()]
@@ -165,10 +166,19 @@ class AppendTable(_Numbered):
     def has_segment(self, n: int) -> bool:
         return n in self._committed()
 
+    def read_segment(self, n: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(n))
+
     def append(self, df: DataFrame, segment: int | None = None) -> int:
-        """Append ``df`` as a new segment (or as segment ``segment``); returns rows written."""
+        """Append ``df`` as a new segment (or as segment ``segment``); returns rows written.
+
+        The number of the segment written is kept in ``last_segment``.
+        """
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        return self._write(df, self._next() if segment is None else segment)
+        n = self._next() if segment is None else segment
+        rows = self._write(df, n)
+        self.last_segment = n
+        return rows
 
 
 def checkpoint_root(spark: SparkSession) -> str:
