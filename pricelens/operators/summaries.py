@@ -57,7 +57,13 @@ def changed_products(history: DataFrame) -> DataFrame:
     return history.join(ids, "product_id", "left_semi")
 
 
-def _product_aggregates(obs: DataFrame) -> DataFrame:
+def product_aggregates(obs: DataFrame) -> DataFrame:
+    """Mergeable per-product aggregates behind the price summary.
+
+    Every aggregate here merges partial results, so the same expression
+    serves a batch ``groupBy`` and a streaming aggregation whose state
+    holds one row per product.
+    """
     order = series_order()
     last = F.struct("lprice", "dt", "title", "link", "keyword", "keyword_type")
     return (
@@ -85,7 +91,12 @@ def product_price_summary(obs: DataFrame, changed_only: bool = False,
     to two decimals and 0.0 when the first price is 0; the last title without
     tags.  ``changed_only`` keeps products with at least two distinct prices.
     """
-    agg = _product_aggregates(obs)
+    return summary_from_aggregates(product_aggregates(obs), changed_only, offset_hours)
+
+
+def summary_from_aggregates(agg: DataFrame, changed_only: bool = False,
+                            offset_hours: int = SEOUL_OFFSET_HOURS) -> DataFrame:
+    """Mart columns from :func:`product_aggregates` rows."""
     if changed_only:
         agg = agg.filter(F.col("min_price") != F.col("max_price"))
 
