@@ -12,8 +12,14 @@ ANOMALY_COLUMNS = ("id", "keyword", "avg_price", "min_price", "max_price", "anom
 
 
 def keyword_anomalies_of(obs: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """Anomaly flags per keyword and time; the time text is output as ``id``."""
-    flagged = anomaly.keyword_anomalies(summaries.keyword_price_summary(obs), threshold=threshold)
+    """Anomaly flags per keyword and time; the time text is output as ``id``.
+
+    The summary (one row per keyword and time) is checkpointed once, so the
+    pass over the observations is not repeated for the hour-earlier side of
+    the self-join.
+    """
+    summary = summaries.keyword_price_summary(obs).checkpoint()
+    flagged = anomaly.keyword_anomalies(summary, threshold=threshold)
     return flagged.withColumnRenamed("dt", "id").select(*ANOMALY_COLUMNS)
 
 

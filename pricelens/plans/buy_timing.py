@@ -15,8 +15,12 @@ STRONG_COLUMNS = ("rank", "product_id", "title", "price_diff_pct", "fall_first",
 
 def buy_signals(obs: DataFrame, hours: int = 24, min_points: int = 12, near_min: float = 1.05,
                 max_pct: float = -5.0, mode: str = "all") -> DataFrame:
-    """Products that are a good buy now, described by their attributes in ``obs``."""
-    stats = series.recent_price_stats(obs, hours, min_points)
+    """Products that are a good buy now, described by their attributes in ``obs``.
+
+    The statistics (one row per product) are checkpointed once, so the
+    attribute join does not run the series windows a second time.
+    """
+    stats = series.recent_price_stats(obs, hours, min_points).checkpoint()
     return signals.enrich_signals(signals.is_buy_signal(stats, near_min, max_pct), obs, mode)
 
 
