@@ -80,6 +80,12 @@ def snapshot_id(product_id: Column | str, dt: Column | str, grain: str = "hour")
     return F.concat(col(product_id).cast("string"), F.lit("_"), F.date_format(col(dt), ID_FORMATS[grain]))
 
 
+def snapshot_period(snapshot: Column | str) -> Column:
+    """The ``yyyy-MM-dd_HH`` hour a snapshot id names (null when it names none)."""
+    hour = F.regexp_extract(col(snapshot), r"_(\d{4}-\d{2}-\d{2}_\d{2})(-\d{2})?$", 1)
+    return F.when(hour != "", hour)
+
+
 # RFC 2822 date as the service writes it: weekday, day, month, year, time, offset.
 _RFC2822 = r"^[A-Za-z]{3}, +(\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2}) [+-]\d{4}$"
 

@@ -5,8 +5,9 @@ items it cannot load (with a reason) in a quarantine table, stamps snapshots
 with the pipeline's clock and writes each layer once:
 
 * keyed store, delete-and-insert by snapshot id (``replace``) or insert only
-  ids it lacks (``insert``) -- written as a new version, so the store is
-  never half-written and a rerun with the same batch changes nothing;
+  ids it lacks (``insert``) -- the snapshot hours the batch holds are
+  rewritten by one committed write, so the store is never half-written and
+  a rerun with the same batch changes nothing;
 * staging, overwritten by a non-empty batch;
 * history, appended with new increasing ``seq`` values and a load time.
 """
@@ -20,6 +21,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.functions.expressions import snapshot_period
 from pricelens.operators import anomaly, quality, responses, summaries, writes
 from pricelens.operators.writes import append_with_ids
 from pricelens.plans import anomaly as anomaly_plans
@@ -32,7 +34,7 @@ from pricelens.schemas import (
 from pricelens.sources import keywords
 from pricelens.sources.landing import read_responses
 from pricelens.sources.records import read_records, write_records
-from pricelens.sources.tables import AppendTable, VersionedTable, Workspace, read_table, table_path
+from pricelens.sources.tables import AppendTable, PeriodTable, VersionedTable, Workspace, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -87,17 +89,25 @@ def snapshot_batch(landed: Landed) -> DataFrame:
     return writes.keep_first(landed.rows, "id", responses.arrival_order())
 
 
-def load_keyed_store(landed: Landed, store: VersionedTable, mode: str = "replace",
+def snapshot_store(ws: Workspace, name: str = "tracked", seed: str | None = None) -> PeriodTable:
+    """The keyed snapshot store, grouped by the hour each snapshot id names."""
+    return ws.by_period(name, SNAPSHOT, lambda: snapshot_period(F.col("id")), seed=seed)
+
+
+def load_keyed_store(landed: Landed, store: PeriodTable, mode: str = "replace",
                      quarantine: AppendTable | None = None) -> LoadReport:
     """Load a landing batch into the keyed snapshot store by id.
 
     ``replace`` deletes stored rows whose id is in the batch, then inserts
-    the batch; ``insert`` keeps stored rows and adds only missing ids.
+    the batch; ``insert`` keeps stored rows and adds only missing ids.  Ids
+    name their hour, so only the hours the batch holds are read and
+    rewritten; all of them are committed by one write.
     """
     report = LoadReport(rejected=quarantine_rejects(landed, quarantine))
-    store.ensure()
-    current = store.read()
-    batch = with_store_seq(snapshot_batch(landed), current).select(*SNAPSHOT_COLUMNS).checkpoint()
+    batch = with_store_seq(snapshot_batch(landed), store.read().select("seq"))
+    batch = batch.select(*SNAPSHOT_COLUMNS).checkpoint()
+    periods = store.periods_of(batch)
+    current = store.read_periods(periods)
     if mode == "replace":
         merged = writes.replace_by_key(current, batch, "id")
         report.loaded = batch.count()
@@ -107,7 +117,9 @@ def load_keyed_store(landed: Landed, store: VersionedTable, mode: str = "replace
         report.loaded = fresh.count()
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    report.total = store.replace(merged)
+    if periods:
+        store.replace_periods(merged)
+    report.total = store.read().count()
     log.info("store %s: loaded %d, total %d", store.root, report.loaded, report.total)
     return report
 
@@ -200,7 +212,7 @@ def response_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _keyed_load(spark: SparkSession, data_dir: str, clock: str, mode: str, seeded: bool = True,
                 default_season: str = keywords.DEFAULT_SEASON) -> DataFrame:
     ws = Workspace(spark)
-    store = ws.versioned("tracked", SNAPSHOT, seed=table_path(data_dir, "tracked_prices") if seeded else None)
+    store = snapshot_store(ws, seed=table_path(data_dir, "tracked_prices") if seeded else None)
     load_keyed_store(_land(spark, data_dir, clock, default_season), store, mode,
                      ws.appendable("quarantine", QUARANTINE))
     return store.read().select(*STORE_COLUMNS)
@@ -301,7 +313,7 @@ def snapshot_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def buy_timing_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing into the keyed store, recompute signals, post the digest."""
     ws = Workspace(spark)
-    store = ws.versioned("tracked", SNAPSHOT, seed=table_path(data_dir, "tracked_prices"))
+    store = snapshot_store(ws, seed=table_path(data_dir, "tracked_prices"))
     load_keyed_store(_land(spark, data_dir, "fetch_hour"), store, "replace", ws.appendable("quarantine", QUARANTINE))
     signals = ws.versioned("summary_buy_timing", SIGNALS)
     buy_plans.publish_signals(buy_plans.buy_signals(store.read()), signals)
@@ -312,7 +324,7 @@ def buy_timing_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_anomaly_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing (Seoul hours), rebuild the keyword summary and the anomaly flags."""
     ws = Workspace(spark)
-    store = ws.versioned("tracked", SNAPSHOT, seed=table_path(data_dir, "tracked_prices"))
+    store = snapshot_store(ws, seed=table_path(data_dir, "tracked_prices"))
     load_keyed_store(_land(spark, data_dir, "seoul_hour"), store, "replace", ws.appendable("quarantine", QUARANTINE))
     summary = ws.versioned("summary_shop_keyword", KEYWORD_SUMMARY)
     summary.replace(summaries.keyword_price_summary(store.read()))

@@ -209,9 +209,81 @@ class Workspace:
     def versioned(self, name: str, schema: T.StructType, seed: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), schema, seed)
 
+    def by_period(self, name: str, schema: T.StructType, period_of, seed: str | None = None) -> "PeriodTable":
+        return PeriodTable(self.spark, self.path(name), schema, period_of, seed)
+
     def appendable(self, name: str, schema: T.StructType, seeds: Sequence[str] = ()) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema, seeds)
 
 
 def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
+
+
+class PeriodTable(_Numbered):
+    """A keyed table whose rows are grouped by period, rewritten a few periods at a time.
+
+    Each write is one Spark job into ``b=NNNNNNNN/period=<p>/`` holding the
+    complete new content of the periods it contains; ``_SUCCESS`` commits all
+    of them at once.  A reader takes, for every period, the newest committed
+    write that holds it (and the seed's rows for periods never rewritten), so
+    a micro-batch costs the size of the periods it touches, not of the table.
+    ``period_of`` returns the Column that maps a row to its period text.
+    """
+
+    prefix = "b"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, period_of,
+                 seed: str | None = None):
+        super().__init__(spark, root)
+        self.schema = schema
+        self.period_of = period_of
+        self.seed = seed
+
+    def _period_paths(self) -> dict[str, str]:
+        latest: dict[str, str] = {}
+        for n in self._committed():
+            folder = self._folder(n)
+            for name in self._fs.child_dirs(folder):
+                if name.startswith("period="):
+                    latest[name[7:]] = join_path(folder, name)
+        return latest
+
+    def _read(self, periods: Sequence[str] | None) -> DataFrame:
+        paths = self._period_paths()
+        wanted = paths if periods is None else {k: p for k, p in paths.items() if k in set(periods)}
+        parts = []
+        if wanted:
+            parts.append(self.spark.read.schema(self.schema).parquet(*wanted.values()))
+        if self.seed is not None:
+            seed = self.spark.read.schema(self.schema).parquet(self.seed)
+            if paths:
+                seed = seed.filter(~self.period_of().isin(list(paths)))
+            if periods is not None:
+                seed = seed.filter(self.period_of().isin(list(periods)))
+            parts.append(seed)
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read(self) -> DataFrame:
+        return self._read(None)
+
+    def read_periods(self, periods: Sequence[str]) -> DataFrame:
+        return self._read(list(periods))
+
+    def periods_of(self, df: DataFrame) -> list[str]:
+        """The distinct periods of ``df`` (bounded by the time span a batch covers)."""
+        return [r[0] for r in df.select(self.period_of().alias("period")).distinct().collect() if r[0] is not None]
+
+    def replace_periods(self, df: DataFrame) -> int:
+        """Write ``df`` as the full new content of the periods it holds."""
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
+            "period", self.period_of())
+        obs = Observation()
+        (out.observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").partitionBy("period").parquet(self._folder(self._next())))
+        return int(obs.get["rows"])
