@@ -20,6 +20,19 @@ def _keys(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Union all of per-keyword (or per-run) results, matched by column name."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """A few rows of a batch, for logs."""
+    return df.limit(n)
+
+
 def keep_first(df: DataFrame, key: Key, order: Sequence[Column]) -> DataFrame:
     """One row per key: the first in ``order`` (which should be a total order).
 

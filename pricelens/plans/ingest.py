@@ -59,15 +59,43 @@ class LoadReport:
     rejected: dict = field(default_factory=dict)
 
 
+class RejectedResponses(RuntimeError):
+    """Raised by a load that must not skip failed polls."""
+
+
 def land(landing: DataFrame, keyword_map: DataFrame, clock: str = "fetch_hour",
-         default_season: str = keywords.DEFAULT_SEASON) -> Landed:
+         default_season: str = keywords.DEFAULT_SEASON, on_error: str = "skip") -> Landed:
+    """Parse, classify and stamp a landing batch.
+
+    ``on_error="fail"`` stops the load when any poll failed or sent an
+    unreadable body (the stricter pipelines); ``"skip"`` sets them aside.
+    """
     parsed = responses.parse_responses(landing)
+    if on_error == "fail":
+        bad = responses.response_rejects(parsed).limit(1).count()
+        if bad:
+            raise RejectedResponses("the landing holds failed or unreadable responses")
     classified = responses.classify_items(responses.flatten_items(parsed))
     rows = responses.normalize_listings(responses.loadable_items(classified), keywords.keyword_dim(keyword_map),
                                         clock, default_season)
     return Landed(parsed, classified, rows)
 
 
+def load_metrics(loaded: DataFrame, target: DataFrame, key: str = "seq") -> dict:
+    """Rows loaded, total rows and the highest key, as a load reports them."""
+    row = target.agg(F.count(F.lit(1)).alias("total"), F.max(key).alias("top")).first()
+    return {"loaded": loaded.count(), "total": row["total"], "highest": row["top"]}
+
+
+def refresh_staging(batch: DataFrame, staging: VersionedTable) -> bool:
+    """Replace staging with the batch; an empty batch leaves staging as it was."""
+    staged = batch.checkpoint()
+    if staged.isEmpty():
+        return False
+    staging.replace(staged.select(*STAGING.fieldNames()))
+    return True
+
+
 def quarantine_rejects(landed: Landed, table: AppendTable | None) -> dict:
     """Write the rejects to the quarantine table; returns counts per reason."""
     if table is None:
@@ -256,11 +284,8 @@ def ingest_layered_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after loading the landed batch."""
-    ws = Workspace(spark)
-    staging = ws.versioned("staging", STAGING)
-    batch = _land(spark, data_dir, "fetch_second").rows.checkpoint()
-    if not batch.isEmpty():
-        staging.replace(batch.select(*STAGING.fieldNames()))
+    staging = Workspace(spark).versioned("staging", STAGING)
+    refresh_staging(_land(spark, data_dir, "fetch_second").rows, staging)
     return staging.read()
 
 

@@ -166,3 +166,27 @@ def test_signal_ranking_puts_larger_falls_first(spark):
         df = df.withColumn(c, F.lit("x"))
     ranked = [(r.rank, r.product_id) for r in signals.rank_signals(df).orderBy("rank").collect()]
     assert ranked == [(1, 3), (2, 1), (3, 2)]
+
+
+def test_digest_chunks_cover_every_signal(spark):
+    from pricelens.operators.alerts import render_buy_digest, render_buy_digest_chunks
+    rows = [(i, f"t{i}", datetime(2026, 6, 7), "l", "k", "s", 100, 90, 90, 100, 95.0, -10, -10.0)
+            for i in range(7)]
+    sig = spark.createDataFrame(rows, "product_id bigint, title string, dt timestamp_ntz, link string, "
+                                "keyword string, keyword_type string, first_price bigint, last_price bigint, "
+                                "min_price bigint, max_price bigint, avg_price double, price_diff bigint, "
+                                "price_diff_pct double")
+    chunks = render_buy_digest_chunks(sig, 3).orderBy("chunk").collect()
+    assert [c.signals for c in chunks] == [3, 3, 1]
+    whole = render_buy_digest(sig).first()
+    assert whole.signals == 7 and whole.text == "\n\n".join(c.text for c in chunks)
+
+
+def test_failing_load_mode(spark):
+    from pricelens.plans.ingest import RejectedResponses, land
+    landing = spark.createDataFrame([("kw", 500, datetime(2026, 6, 7), '{"errorMessage": "made-up failure"}')],
+                                    "keyword string, status int, fetched_at timestamp_ntz, body string")
+    dim = spark.createDataFrame([("kw", "여름", 1)], "keyword string, keyword_type string, list_rank int")
+    assert land(landing, dim).rows.count() == 0
+    with pytest.raises(RejectedResponses):
+        land(landing, dim, on_error="fail")
