@@ -100,9 +100,9 @@ def quarantine_rejects(landed: Landed, table: AppendTable | None) -> dict:
     """Write the rejects to the quarantine table; returns counts per reason."""
     if table is None:
         return {}
-    table.append(landed.rejects())
-    counts = table.read_segment(table.last_segment).groupBy("reason").count().collect()
-    report = {r["reason"]: r["count"] for r in counts}
+    reasons = ("status", "body", "product_id", "price")
+    table.append(landed.rejects(), None, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    report = {r: int(table.last_metrics[r]) for r in reasons if table.last_metrics[r]}
     log.info("quarantined %s", report)
     return report
 
@@ -132,8 +132,7 @@ def load_keyed_store(landed: Landed, store: PeriodTable, mode: str = "replace",
     rewritten; all of them are committed by one write.
     """
     report = LoadReport(rejected=quarantine_rejects(landed, quarantine))
-    batch = with_store_seq(snapshot_batch(landed), store.read().select("seq"))
-    batch = batch.select(*SNAPSHOT_COLUMNS).checkpoint()
+    batch = with_store_seq(snapshot_batch(landed), store.read().select("seq")).select(*SNAPSHOT_COLUMNS)
     periods = store.periods_of(batch)
     current = store.read_periods(periods)
     if mode == "replace":

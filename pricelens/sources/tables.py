@@ -79,6 +79,7 @@ class _Numbered:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _Fs(spark)
+        self.last_metrics: dict = {}
 
     def _numbers(self) -> list[int]:
         pat = re.compile(rf"^{self.prefix}=(\d+)$")
@@ -95,11 +96,17 @@ class _Numbered:
         numbers = self._numbers()
         return (numbers[-1] + 1) if numbers else 1
 
-    def _write(self, df: DataFrame, n: int) -> int:
-        """Write ``df`` as folder ``n``; returns the number of rows written."""
+    def _write(self, df: DataFrame, n: int, *metrics) -> int:
+        """Write ``df`` as folder ``n``; returns the number of rows written.
+
+        Extra ``metrics`` (aggregate Columns) are computed during the same
+        write and kept in ``last_metrics``.
+        """
         obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self._folder(n))
-        return int(obs.get["rows"])
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("errorifexists").parquet(
+            self._folder(n))
+        self.last_metrics = dict(obs.get)
+        return int(self.last_metrics["rows"])
 
 
 class VersionedTable(_Numbered):
@@ -169,14 +176,14 @@ class AppendTable(_Numbered):
     def read_segment(self, n: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(n))
 
-    def append(self, df: DataFrame, segment: int | None = None) -> int:
+    def append(self, df: DataFrame, segment: int | None = None, *metrics) -> int:
         """Append ``df`` as a new segment (or as segment ``segment``); returns rows written.
 
         The number of the segment written is kept in ``last_segment``.
         """
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         n = self._next() if segment is None else segment
-        rows = self._write(df, n)
+        rows = self._write(df, n, *metrics)
         self.last_segment = n
         return rows
 
