@@ -553,3 +553,22 @@ SNAPSHOT_CONSTRAINT_CHECK_SQL = " UNION ALL ".join([
     _key_check("tracked_prices", "id"), _key_check("mart_products", "product_id"),
     _key_check("price_history", "seq"), _key_check("price_history", "id"),
 ])
+
+
+def _store_after_load(dt: str) -> str:
+    """The keyed store after a delete-and-insert load; batch rows get seq values
+    after every stored row, in arrival order."""
+    return ("WITH " + _LANDED + "," + _normalized(dt, "%Y-%m-%d_%H") + f""",
+store AS (
+  SELECT {_STORE_COLS}, seq FROM tracked_prices WHERE id NOT IN (SELECT id FROM batch)
+  UNION ALL
+  SELECT {_STORE_COLS}, (SELECT max(seq) FROM tracked_prices)
+         + row_number() OVER (ORDER BY fetched_at, position, keyword NULLS LAST) AS seq
+  FROM batch)""")
+
+
+BUY_TIMING_HOURLY_RUN_SQL = (_store_after_load(_FETCH_HOUR) + "," + buy_plans._CHANGES.format(src="store")
+                             + buy_plans._SIGNAL_SELECT.format(src="store"))
+
+KEYWORD_ANOMALY_HOURLY_RUN_SQL = (_store_after_load(_SEOUL_HOUR) + "," + anomaly_plans._SUMMARY.format(src="store")
+                                  + anomaly_plans._ANOMALY_SELECT)

@@ -20,6 +20,8 @@ CASES = [
     (ingest.records_json_round_trip, ingest.RECORDS_JSON_ROUND_TRIP_SQL, None),
     (ingest.reclassify_history_seasons, ingest.RECLASSIFY_HISTORY_SEASONS_SQL, None),
     (ingest.snapshot_constraint_check, ingest.SNAPSHOT_CONSTRAINT_CHECK_SQL, None),
+    (ingest.buy_timing_hourly_run, ingest.BUY_TIMING_HOURLY_RUN_SQL, None),
+    (ingest.keyword_anomaly_hourly_run, ingest.KEYWORD_ANOMALY_HOURLY_RUN_SQL, None),
 ]
 
 
