@@ -103,9 +103,16 @@ def dense_rank_ids(df: DataFrame, order: Sequence[Column], name: str = "row_numb
     )
 
 
-def append_with_ids(history: DataFrame, batch: DataFrame, order: Sequence[Column],
+def append_with_ids(history: DataFrame | int | None, batch: DataFrame, order: Sequence[Column],
                     id_column: str = "seq") -> DataFrame:
-    """The batch with new ids: unique, increasing in ``order`` and above every stored id."""
-    stored_max = F.coalesce(history.agg(F.max(id_column)).scalar(), F.lit(0))
+    """The batch with new ids: unique, increasing in ``order`` and above every stored id.
+
+    ``history`` is the stored table (its maximum id is taken as a scalar
+    subquery) or that maximum itself when the caller knows it.
+    """
+    if isinstance(history, DataFrame):
+        stored_max = F.coalesce(history.agg(F.max(id_column)).scalar(), F.lit(0))
+    else:
+        stored_max = F.lit(int(history or 0))
     return dense_rank_ids(batch.drop(id_column) if id_column in batch.columns else batch,
                           order, name=id_column, start=stored_max + 1)

@@ -165,7 +165,7 @@ def load_layered(landed: Landed, staging: VersionedTable, history: AppendTable,
     staging.replace(batch.select(*STAGING.fieldNames()))
     stamp: Column = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
     new = (
-        append_with_ids(history.read(), batch, responses.arrival_order(), "seq")
+        append_with_ids(history.latest_max("seq"), batch, responses.arrival_order(), "seq")
         .withColumn("lprice", F.coalesce("lprice", F.lit(0)))
         .withColumn("hprice", F.coalesce("hprice", F.lit(0)))
         .withColumn("inserted_at", stamp)
@@ -183,7 +183,7 @@ def append_snapshots_to_history(snapshots: DataFrame, history: AppendTable,
     """Append snapshot rows to the history again with fresh ids (ordered by
     their old ``seq``) and a load time; nothing is deduplicated."""
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
-    new = append_with_ids(history.read(), snapshots.withColumnRenamed("seq", "old_seq"),
+    new = append_with_ids(history.latest_max("seq"), snapshots.withColumnRenamed("seq", "old_seq"),
                           [F.col("old_seq").asc_nulls_last(), F.col("id").asc()], "seq")
     new = (new.withColumn("lprice", F.coalesce("lprice", F.lit(0)))
            .withColumn("hprice", F.coalesce("hprice", F.lit(0)))

@@ -173,6 +173,18 @@ class AppendTable(_Numbered):
     def has_segment(self, n: int) -> bool:
         return n in self._committed()
 
+    def latest_max(self, column: str):
+        """The largest ``column`` value, for a column that only grows from load
+        to load: found in the newest non-empty segment (or the seeds), so an
+        append never scans the whole table."""
+        for n in reversed(self._committed()):
+            top = self.read_segment(n).agg(F.max(column)).first()[0]
+            if top is not None:
+                return top
+        if self.seeds:
+            return self.spark.read.schema(self.schema).parquet(*self.seeds).agg(F.max(column)).first()[0]
+        return None
+
     def read_segment(self, n: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(n))
 
