@@ -572,3 +572,17 @@ BUY_TIMING_HOURLY_RUN_SQL = (_store_after_load(_FETCH_HOUR) + "," + buy_plans._C
 
 KEYWORD_ANOMALY_HOURLY_RUN_SQL = (_store_after_load(_SEOUL_HOUR) + "," + anomaly_plans._SUMMARY.format(src="store")
                                   + anomaly_plans._ANOMALY_SELECT)
+
+# Drop alerts after the layered cycle, without the free-worded text and payload.
+LAYERED_HOURLY_RUN_ALERTS_SQL = (
+    "WITH " + _LANDED + "," + _normalized(_FETCH_SECOND, "%Y-%m-%d_%H") + _NEW_HISTORY + """,
+hist AS (SELECT * EXCLUDE (inserted_at) FROM price_history UNION ALL SELECT * FROM new_rows),"""
+    + mart_plans._SUMMARY_CTES.format(src="hist") + """,
+mart_batch AS (SELECT * EXCLUDE (distinct_prices, n) FROM summary WHERE distinct_prices >= 2),
+new_mart AS (
+  SELECT * FROM mart_products WHERE product_id NOT IN (SELECT product_id FROM mart_batch)
+  UNION ALL SELECT * FROM mart_batch)
+SELECT product_id, dt, last_price - max_price AS max_drop,
+       CASE WHEN max_price = 0 THEN NULL ELSE (last_price - max_price)::DOUBLE / max_price * 100 END AS max_drop_pct
+FROM new_mart
+WHERE last_price::DOUBLE <= max_price::DOUBLE * 0.8 OR last_price::DOUBLE <= avg_price::DOUBLE * 0.8""")

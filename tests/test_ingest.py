@@ -33,3 +33,11 @@ def test_matches_sql(spark, data_root, job, sql, skip, folder):
     if skip:
         df = df.drop(skip)
     assert_same(df, sql, d)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_layered_cycle_alerts(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    got = ingest.layered_hourly_run(spark, d)
+    assert_same(got.drop("text", "payload"), ingest.LAYERED_HOURLY_RUN_ALERTS_SQL, d)
+    assert got.filter(~got.payload.startswith('{"text":')).count() == 0

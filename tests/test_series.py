@@ -26,3 +26,18 @@ def test_matches_sql(spark, data_root, job, sql, folder):
     cols = [c for c in df.columns if c != "text"]
     n = assert_same(df.select(*cols), sql, d)
     print(job.__name__, folder, n)
+
+
+def test_digest_has_one_block_per_signal_in_order(spark, sf001):
+    from tests.oracle import duck
+    signals = duck(buy_timing.BUY_TIMING_SIGNALS_SQL, sf001)
+    rows = buy_timing.buy_digest(spark, sf001).collect()
+    if len(signals) == 0:
+        assert rows == []
+        return
+    assert len(rows) == 1 and rows[0].signals == len(signals)
+    blocks = rows[0].text.split("\n\n[Buy now] ")
+    assert len(blocks) == len(signals)
+    ordered = signals.sort_values(["product_id", "title"])
+    for block, title in zip(blocks, ordered["title"]):
+        assert block.removeprefix("[Buy now] ").startswith(str(title))
