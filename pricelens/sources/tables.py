@@ -268,12 +268,16 @@ class PeriodTable(_Numbered):
                     latest[name[7:]] = join_path(folder, name)
         return latest
 
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("_emptied", T.BooleanType(), True)])
+
     def _read(self, periods: Sequence[str] | None) -> DataFrame:
         paths = self._period_paths()
         wanted = paths if periods is None else {k: p for k, p in paths.items() if k in set(periods)}
         parts = []
         if wanted:
-            parts.append(self.spark.read.schema(self.schema).parquet(*wanted.values()))
+            stored = self.spark.read.schema(self._stored_schema()).parquet(*wanted.values())
+            parts.append(stored.filter(F.col("_emptied").isNull()).drop("_emptied"))
         if self.seed is not None:
             seed = self.spark.read.schema(self.schema).parquet(self.seed)
             if paths:
@@ -298,11 +302,22 @@ class PeriodTable(_Numbered):
         """The distinct periods of ``df`` (bounded by the time span a batch covers)."""
         return [r[0] for r in df.select(self.period_of().alias("period")).distinct().collect() if r[0] is not None]
 
-    def replace_periods(self, df: DataFrame) -> int:
-        """Write ``df`` as the full new content of the periods it holds."""
+    def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None) -> int:
+        """Write ``df`` as the full new content of the periods it holds.
+
+        With ``periods``, every listed period that ``df`` has no rows for is
+        written as emptied (one marker row that readers skip).
+        """
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-            "period", self.period_of())
+            "period", self.period_of()).withColumn("_emptied", F.lit(None).cast("boolean"))
+        if periods is not None:
+            missing = sorted(set(periods) - set(self.periods_of(df)))
+            if missing:
+                markers = self.spark.createDataFrame([(p,) for p in missing], "period string").select(
+                    *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                    "period", F.lit(True).alias("_emptied"))
+                out = out.unionByName(markers)
         obs = Observation()
-        (out.observe(obs, F.count(F.lit(1)).alias("rows"))
+        (out.observe(obs, F.count_if(F.col("_emptied").isNull()).alias("rows"))
          .write.mode("errorifexists").partitionBy("period").parquet(self._folder(self._next())))
         return int(obs.get["rows"])

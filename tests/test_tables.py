@@ -41,3 +41,13 @@ def test_period_table_rewrites_only_touched_periods(spark, tmp_path):
     got = {r.id: r.v for r in t.read().collect()}
     assert got == {"1_2026-06-01_00": 5, "3_2026-06-01_00": 5, "2_2026-06-01_01": 1}
     assert {r.id for r in t.read_periods(["2026-06-01_01"]).collect()} == {"2_2026-06-01_01"}
+
+
+def test_period_table_can_empty_a_period(spark):
+    def period():
+        return F.substring(F.col("id"), 3, 13)
+
+    t = Workspace(spark).by_period("e", frame(spark, []).schema, period)
+    t.replace_periods(frame(spark, [("1_2026-06-01_00", 1), ("2_2026-06-01_01", 2)]))
+    t.replace_periods(frame(spark, []), periods=["2026-06-01_00"])
+    assert [r.id for r in t.read().collect()] == ["2_2026-06-01_01"]
