@@ -51,3 +51,28 @@ def require(checks: DataFrame) -> None:
     failed = checks.filter(~F.col("ok")).collect()
     if failed:
         raise ConstraintViolation("; ".join(f"{r.table_name}.{r.key_column}: {r.asDict()}" for r in failed))
+
+
+def load_latency(history: DataFrame, late_after_hours: int = 1) -> DataFrame:
+    """How late history rows landed, per keyword and UTC day of the poll.
+
+    ``delay`` is ``inserted_at - dt`` in hours; ``late_rows`` counts rows
+    loaded more than ``late_after_hours`` after their poll; ``repeated_rows``
+    counts rows beyond the first of each snapshot id (re-delivered polls and
+    the same product under several keywords).
+    """
+    delay = (F.unix_micros(F.col("inserted_at").cast("timestamp"))
+             - F.unix_micros(F.col("dt").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    per_id = (
+        history.withColumn("delay", delay).withColumn("day", F.to_date("dt"))
+        .groupBy("keyword", "day", "id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("delay") > late_after_hours).alias("late"),
+             F.max("delay").alias("max_delay"), F.sum("delay").alias("sum_delay"))
+    )
+    return per_id.groupBy("keyword", "day").agg(
+        F.sum("n").alias("rows"),
+        F.sum("late").alias("late_rows"),
+        F.sum(F.when(F.col("id").isNotNull(), F.col("n") - 1).otherwise(0)).alias("repeated_rows"),
+        F.max("max_delay").alias("max_delay_hours"),
+        (F.sum("sum_delay") / F.sum("n")).alias("mean_delay_hours"),
+    )

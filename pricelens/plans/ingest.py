@@ -331,6 +331,12 @@ def snapshot_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def load_latency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword and poll day: rows, rows loaded over an hour late, repeated snapshot
+    rows, and the largest and mean load delay in hours."""
+    return quality.load_latency(read_table(spark, data_dir, "price_history"))
+
+
 # -- hourly cycles -------------------------------------------------------------------------
 
 
@@ -586,3 +592,15 @@ SELECT product_id, dt, last_price - max_price AS max_drop,
        CASE WHEN max_price = 0 THEN NULL ELSE (last_price - max_price)::DOUBLE / max_price * 100 END AS max_drop_pct
 FROM new_mart
 WHERE last_price::DOUBLE <= max_price::DOUBLE * 0.8 OR last_price::DOUBLE <= avg_price::DOUBLE * 0.8""")
+
+LOAD_LATENCY_AUDIT_SQL = """
+WITH d AS (
+  SELECT *, (epoch_us(inserted_at) - epoch_us(dt)) / 3600000000.0 AS delay, dt::DATE AS day FROM price_history),
+per_id AS (
+  SELECT keyword, day, id, count(*) AS n, count(*) FILTER (WHERE delay > 1) AS late,
+         max(delay) AS max_delay, sum(delay) AS sum_delay
+  FROM d GROUP BY keyword, day, id)
+SELECT keyword, day, sum(n)::BIGINT AS rows, sum(late)::BIGINT AS late_rows,
+       sum(CASE WHEN id IS NOT NULL THEN n - 1 ELSE 0 END)::BIGINT AS repeated_rows,
+       max(max_delay) AS max_delay_hours, sum(sum_delay) / sum(n) AS mean_delay_hours
+FROM per_id GROUP BY keyword, day"""

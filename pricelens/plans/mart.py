@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.operators import alerts, summaries, writes
 from pricelens.schemas import HISTORY, MART, MART_COLUMNS, OUTBOX
@@ -21,6 +22,8 @@ from pricelens.sources.tables import AppendTable, VersionedTable, Workspace, rea
 FILTERED_COLUMNS = ("seq", "id", "dt", "keyword_type", "keyword", "lprice", "product_id", "title", "link",
                     "inserted_at")
 
+FILTERED = T.StructType([f for f in HISTORY.fields if f.name in FILTERED_COLUMNS])
+
 BELOW_PEAK_COLUMNS = ("product_id", "title", "dt", "keyword", "first_price", "last_price", "min_price",
                       "max_price", "avg_price", "price_diff_pct", "max_drop", "max_drop_pct")
 
@@ -102,8 +105,7 @@ def changed_price_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the filtered layer with every history row of changed products; return it."""
-    schema = HISTORY.__class__([f for f in HISTORY.fields if f.name in FILTERED_COLUMNS])
-    layer = Workspace(spark).versioned("filtered_price", schema)
+    layer = Workspace(spark).versioned("filtered_price", FILTERED)
     replace_filtered_layer(read_table(spark, data_dir, "price_history"), layer)
     return layer.read().select(*FILTERED_COLUMNS)
 

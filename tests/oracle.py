@@ -1,5 +1,6 @@
 """Compare a Spark result with the same question answered by DuckDB."""
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())

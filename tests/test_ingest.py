@@ -22,6 +22,7 @@ CASES = [
     (ingest.snapshot_constraint_check, ingest.SNAPSHOT_CONSTRAINT_CHECK_SQL, None),
     (ingest.buy_timing_hourly_run, ingest.BUY_TIMING_HOURLY_RUN_SQL, None),
     (ingest.keyword_anomaly_hourly_run, ingest.KEYWORD_ANOMALY_HOURLY_RUN_SQL, None),
+    (ingest.load_latency_audit, ingest.LOAD_LATENCY_AUDIT_SQL, None),
 ]
 
 
