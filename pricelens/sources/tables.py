@@ -305,19 +305,21 @@ class PeriodTable(_Numbered):
     def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None) -> int:
         """Write ``df`` as the full new content of the periods it holds.
 
-        With ``periods``, every listed period that ``df`` has no rows for is
-        written as emptied (one marker row that readers skip).
+        With ``periods``, every listed period is written even when ``df`` has
+        no rows for it (each gets one marker row that readers skip), so a
+        period can be emptied.
         """
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             "period", self.period_of()).withColumn("_emptied", F.lit(None).cast("boolean"))
-        if periods is not None:
-            missing = sorted(set(periods) - set(self.periods_of(df)))
-            if missing:
-                markers = self.spark.createDataFrame([(p,) for p in missing], "period string").select(
-                    *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-                    "period", F.lit(True).alias("_emptied"))
-                out = out.unionByName(markers)
+        if periods:
+            markers = self.spark.createDataFrame([(p,) for p in sorted(set(periods))], "period string").select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                "period", F.lit(True).alias("_emptied"))
+            out = out.unionByName(markers)
         obs = Observation()
+        # Rebalance by period: adaptive execution packs small periods into one
+        # task and splits a large one by the advisory partition size.
         (out.observe(obs, F.count_if(F.col("_emptied").isNull()).alias("rows"))
+         .hint("rebalance", "period")
          .write.mode("errorifexists").partitionBy("period").parquet(self._folder(self._next())))
         return int(obs.get["rows"])
