@@ -8,6 +8,8 @@ as raw JSON text so a rejected item is stored exactly as it was sent.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,11 +114,20 @@ CLOCKS = {
 
 
 def normalize_listings(loadable: DataFrame, dim: DataFrame, clock: str = "fetch_hour",
-                       default_season: str = DEFAULT_SEASON) -> DataFrame:
+                       default_season: str = DEFAULT_SEASON, run_time: datetime | None = None) -> DataFrame:
     """Canonical observation rows: prices cast (blank is 0), fields renamed,
     season attached, snapshot time and id stamped.  ``fetched_at`` and
-    ``position`` stay to identify the source item."""
-    stamp, grain = CLOCKS[clock]
+    ``position`` stay to identify the source item.
+
+    ``clock="run_hour"`` stamps every row with the hour of ``run_time`` (the
+    scheduled run's own time) instead of a time taken from the response.
+    """
+    if clock == "run_hour":
+        if run_time is None:
+            raise ValueError("clock 'run_hour' needs run_time")
+        stamp, grain = (lambda: truncate_time(F.lit(run_time).cast("timestamp_ntz"), "hour")), "hour"
+    else:
+        stamp, grain = CLOCKS[clock]
     rows = loadable.select(
         F.col("keyword"), F.col("fetched_at"), F.col("position"),
         stamp().alias("dt"),

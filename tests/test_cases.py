@@ -190,3 +190,16 @@ def test_failing_load_mode(spark):
     assert land(landing, dim).rows.count() == 0
     with pytest.raises(RejectedResponses):
         land(landing, dim, on_error="fail")
+
+
+def test_run_hour_clock(spark):
+    from pricelens.operators import responses
+    # A made-up poll with one item.
+    body = '{"lastBuildDate": "Mon, 09 Jun 2025 14:03:11 +0900", "items": [{"productId": " 7 ", "lprice": "100"}]}'
+    landing = spark.createDataFrame([("kw", 200, datetime(2025, 6, 9, 5, 3), body)],
+                                    "keyword string, status int, fetched_at timestamp_ntz, body string")
+    dim = spark.createDataFrame([], "keyword string, keyword_type string, seasons bigint")
+    items = responses.loadable_items(responses.classify_items(responses.flatten_items(
+        responses.parse_responses(landing))))
+    row = responses.normalize_listings(items, dim, "run_hour", run_time=datetime(2025, 6, 9, 6, 42)).first()
+    assert (row.id, row.dt, row.keyword_type, row.product_id) == ("7_2025-06-09_06", datetime(2025, 6, 9, 6), "기타", 7)
