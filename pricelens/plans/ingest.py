@@ -64,7 +64,8 @@ class RejectedResponses(RuntimeError):
 
 
 def land(landing: DataFrame, keyword_map: DataFrame, clock: str = "fetch_hour",
-         default_season: str = keywords.DEFAULT_SEASON, on_error: str = "skip") -> Landed:
+         default_season: str = keywords.DEFAULT_SEASON, on_error: str = "skip",
+         run_time: datetime | None = None) -> Landed:
     """Parse, classify and stamp a landing batch.
 
     ``on_error="fail"`` stops the load when any poll failed or sent an
@@ -77,7 +78,7 @@ def land(landing: DataFrame, keyword_map: DataFrame, clock: str = "fetch_hour",
             raise RejectedResponses("the landing holds failed or unreadable responses")
     classified = responses.classify_items(responses.flatten_items(parsed))
     rows = responses.normalize_listings(responses.loadable_items(classified), keywords.keyword_dim(keyword_map),
-                                        clock, default_season)
+                                        clock, default_season, run_time)
     return Landed(parsed, classified, rows)
 
 
