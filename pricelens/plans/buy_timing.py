@@ -62,7 +62,8 @@ def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse history reduced to one snapshot per product and hour (lowest seq)."""
-    return series.hourly_series(read_table(spark, data_dir, "price_history"))
+    obs = series.hourly_series(read_table(spark, data_dir, "price_history"))
+    return obs.select("id", "seq", *[c for c in obs.columns if c not in ("id", "seq")])
 
 
 def price_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ FROM sig s JOIN (SELECT DISTINCT product_id, title, link, keyword, keyword_type
   USING (product_id)"""
 
 HOURLY_PRICE_SERIES_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+SELECT id, seq, * EXCLUDE (rn, id, seq) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM price_history WHERE id IS NOT NULL)
 WHERE rn = 1"""
 
