@@ -61,8 +61,7 @@ def load_latency(history: DataFrame, late_after_hours: int = 1) -> DataFrame:
     counts rows beyond the first of each snapshot id (re-delivered polls and
     the same product under several keywords).
     """
-    delay = (F.unix_micros(F.col("inserted_at").cast("timestamp"))
-             - F.unix_micros(F.col("dt").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    delay = F.timestamp_diff("MICROSECOND", F.col("dt"), F.col("inserted_at")) / F.lit(3_600_000_000.0)
     per_id = (
         history.withColumn("delay", delay).withColumn("day", F.to_date("dt"))
         .groupBy("keyword", "day", "id")
