@@ -141,21 +141,21 @@ def ratio_pct(amount: Column | str, base: Column | str) -> Column:
     return F.try_divide(col(amount).cast("double"), col(base).cast("double")) * 100
 
 
-def drop_metrics(last: Column | str, reference: Column | str, style: str) -> tuple[Column, Column]:
-    """Fall of ``last`` from a reference price, as (amount, percent).
+def drop_metrics(last: Column | str, base: Column | str, style: str) -> tuple[Column, Column]:
+    """Fall of ``last`` from a base price (peak or first), as (amount, percent).
 
-    ``both_negative``: amount and percent are ``last - reference`` (drop alerts).
+    ``both_negative``: amount and percent are ``last - base`` (drop alerts).
     ``negative_amount``: amount negative, percent positive (buy digest).
-    ``both_positive``: ``reference - last`` for both (signal alerts).
+    ``both_positive``: ``base - last`` for both (signal alerts).
     """
-    last, reference = col(last), col(reference)
-    fall = reference - last
+    last, base = col(last), col(base)
+    fall = base - last
     if style == "both_negative":
-        return -fall, ratio_pct(-fall, reference)
+        return -fall, ratio_pct(-fall, base)
     if style == "negative_amount":
-        return -fall, ratio_pct(fall, reference)
+        return -fall, ratio_pct(fall, base)
     if style == "both_positive":
-        return fall, ratio_pct(fall, reference)
+        return fall, ratio_pct(fall, base)
     raise ValueError(f"unknown style {style!r}")
 
 
