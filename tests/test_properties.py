@@ -1,5 +1,7 @@
 """Random price series (made up here) against plain-Python versions of the same rules."""
 
+import math
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pricelens.operators import series, summaries
+from pricelens.operators import titles as title_ops
 from pricelens.schemas import SNAPSHOT
 from pricelens.sources.tables import read_table
 
@@ -118,3 +121,42 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     one = summaries.product_price_summary(history.coalesce(1))
     many = summaries.product_price_summary(history.repartition(7, "seq").sortWithinPartitions("title"))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+# Made-up titles from a small vocabulary, so many pairs land near the threshold.
+WORDS = ["냉풍기", "선풍기", "mini", "fan", "usb", "2026", "블랙", "화이트", "대용량", "x"]
+titles = st.lists(st.lists(st.sampled_from(WORDS), min_size=0, max_size=6).map(" ".join), min_size=2, max_size=25)
+
+
+def brute_force_pairs(docs, threshold=0.8):
+    terms = {k: re.findall(r"\w{2,}", t.lower()) for k, t in docs}
+    n = len(docs)
+    df = {}
+    for words in terms.values():
+        for w in set(words):
+            df[w] = df.get(w, 0) + 1
+    vec = {}
+    for k, words in terms.items():
+        raw = {w: words.count(w) * (math.log((1 + n) / (1 + df[w])) + 1) for w in set(words)}
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        vec[k] = {w: v / norm for w, v in raw.items()} if norm else {}
+    out = {}
+    keys = sorted(vec)
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            cos = sum(vec[a][w] * vec[b].get(w, 0.0) for w in vec[a])
+            if vec[a] and vec[b] and round(cos, 9) >= threshold:
+                out[(a, b)] = cos
+    return out
+
+
+@SETTINGS
+@given(docs=titles)
+def test_similar_pairs_match_all_pairs(spark, docs):
+    rows = list(enumerate(docs, start=1))
+    frame_ = spark.createDataFrame(rows, "product_id bigint, title string")
+    got = {(r.product_a, r.product_b): r.cosine for r in title_ops.similar_pairs(frame_).collect()}
+    want = brute_force_pairs(rows)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-8)
