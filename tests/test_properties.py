@@ -160,3 +160,26 @@ def test_similar_pairs_match_all_pairs(spark, docs):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-8)
+
+
+@SETTINGS
+@given(docs=titles)
+def test_clusters_match_union_find(spark, docs):
+    rows = list(enumerate(docs, start=1))
+    parent = {k: k for k, _ in rows}
+
+    def find(k):
+        while parent[k] != k:
+            k = parent[k]
+        return k
+
+    for a, b in brute_force_pairs(rows):
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for k, _ in rows:
+        members.setdefault(find(k), []).append(k)
+    want = {k: (min(m), len(m)) for m in members.values() for k in m}
+    frame_ = spark.createDataFrame(rows, "product_id bigint, title string")
+    got = {r.product_id: (r.cluster_id, r.size) for r in title_ops.title_clusters(frame_).collect()}
+    assert got == want
