@@ -97,9 +97,13 @@ def similar_signatures(weights: DataFrame, sigs: DataFrame, threshold: float = 0
 
 def similar_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "product_id",
                   title: str = "title") -> DataFrame:
-    """Every unordered document pair with rounded cosine at least ``threshold``."""
-    weights = title_tfidf(docs, key, title)
-    sigs = signatures(weights, key)
+    """Every unordered document pair with rounded cosine at least ``threshold``.
+
+    The weights and signatures feed several joins, so each is checkpointed
+    once instead of being recomputed by every consumer.
+    """
+    weights = title_tfidf(docs, key, title).checkpoint()
+    sigs = signatures(weights, key).checkpoint()
     between = similar_signatures(weights, sigs, threshold, key)
     ma = sigs.select(F.col("sig").alias("sig_a"), F.col(key).alias("product_a"))
     mb = sigs.select(F.col("sig").alias("sig_b"), F.col(key).alias("product_b"))
@@ -150,8 +154,8 @@ def title_clusters(docs: DataFrame, threshold: float = 0.8, key: str = "product_
     A document without terms, or without similar titles, is its own cluster;
     ``cluster_id`` is the lowest key in the cluster.
     """
-    weights = title_tfidf(docs, key, title)
-    sigs = signatures(weights, key)
+    weights = title_tfidf(docs, key, title).checkpoint()
+    sigs = signatures(weights, key).checkpoint()
     between = similar_signatures(weights, sigs, threshold, key)
     nodes = sigs.select(F.col("sig").alias("node")).distinct()
     labels = connected_components(nodes, between.select(F.col("sig_a").alias("src"), F.col("sig_b").alias("dst")))
