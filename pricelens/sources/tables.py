@@ -295,6 +295,10 @@ class PeriodTable(_Numbered):
     def read(self) -> DataFrame:
         return self._read(None)
 
+    def holds_any(self, periods: Sequence[str]) -> bool:
+        """Whether any of ``periods`` may already hold rows (known from the file listing)."""
+        return self.seed is not None or bool(set(periods) & set(self._period_paths()))
+
     def read_periods(self, periods: Sequence[str]) -> DataFrame:
         return self._read(list(periods))
 
