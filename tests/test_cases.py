@@ -203,3 +203,15 @@ def test_run_hour_clock(spark):
         responses.parse_responses(landing))))
     row = responses.normalize_listings(items, dim, "run_hour", run_time=datetime(2025, 6, 9, 6, 42)).first()
     assert (row.id, row.dt, row.keyword_type, row.product_id) == ("7_2025-06-09_06", datetime(2025, 6, 9, 6), "기타", 7)
+
+
+def test_keyword_dictionary_shapes(spark):
+    from pricelens.sources.keywords import classify_keyword, keyword_dim, keyword_map_from_config
+    # Made-up keyword lists in both configuration shapes.
+    by_season = keyword_map_from_config(spark, '{"여름": ["fan", "cooler"], "겨울": ["heater", "fan"]}')
+    dim = {r.keyword: (r.keyword_type, r.seasons) for r in keyword_dim(by_season).collect()}
+    assert dim == {"fan": ("여름", 2), "cooler": ("여름", 1), "heater": ("겨울", 1)}
+    by_keyword = keyword_map_from_config(spark, {"fan": "여름", "heater": "겨울"})
+    obs = spark.createDataFrame([("fan",), ("lamp",), (None,)], "keyword string")
+    got = {r.keyword: r.keyword_type for r in classify_keyword(obs, keyword_dim(by_keyword)).collect()}
+    assert got == {"fan": "여름", "lamp": "기타", None: "기타"}
