@@ -215,3 +215,19 @@ def test_keyword_dictionary_shapes(spark):
     obs = spark.createDataFrame([("fan",), ("lamp",), (None,)], "keyword string")
     got = {r.keyword: r.keyword_type for r in classify_keyword(obs, keyword_dim(by_keyword)).collect()}
     assert got == {"fan": "여름", "lamp": "기타", None: "기타"}
+
+
+def test_small_helpers(spark):
+    from pricelens.operators.quality import ConstraintViolation, check_constraints, require
+    from pricelens.plans.ingest import load_metrics
+    a = spark.createDataFrame([(1, "x")], "seq bigint, v string")
+    b = spark.createDataFrame([(2,)], "seq bigint")
+    both = writes.union_batches(a, b)
+    assert sorted((r.seq, r.v) for r in both.collect()) == [(1, "x"), (2, None)]
+    assert writes.preview(both, 1).count() == 1
+    assert load_metrics(b, both) == {"loaded": 1, "total": 2, "highest": 2}
+    dup = spark.createDataFrame([(1,), (1,), (None,)], "seq bigint")
+    check = check_constraints(dup, "t", "seq").first()
+    assert (check.rows, check.null_keys, check.duplicate_keys, check.duplicate_rows, check.ok) == (3, 1, 1, 1, False)
+    with pytest.raises(ConstraintViolation):
+        require(check_constraints(dup, "t", "seq"))
