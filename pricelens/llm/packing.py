@@ -20,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -56,11 +57,20 @@ class WordIds:
         words = [(text or "").encode().split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for own in words for w in own if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        new = list(set().union(*words).difference(self.known))
+        for at in range(0, len(new), 200):
+            self._learn(new[at:at + 200])
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenises new words as one text, which is faster than one by one, and parts the ids by where they stand."""
+        plain = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = np.searchsorted([start for start, _ in found.offsets], np.cumsum([len(w) + 1 for w in plain]))
+        for word, start, end in zip(words, [0, *ends], ends):
+            self.known[word] = ids[start:end].tobytes()
+
 
 @dataclass(frozen=True, slots=True)
 class Piece:
