@@ -7,6 +7,8 @@ expression depends on the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,14 +89,25 @@ def snapshot_period(snapshot: Column | str) -> Column:
 
 
 # RFC 2822 date as the service writes it: weekday, day, month, year, time, offset.
-_RFC2822 = r"^[A-Za-z]{3}, +(\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2}) [+-]\d{4}$"
+_RFC2822 = r"^[A-Za-z]{3}, +(\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{2}:\d{2}:\d{2}) [+-]\d{4}$"
+_MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 
 def response_time(c: Column | str) -> Column:
-    """Wall clock written in an RFC 2822 date, offset dropped, cut to the minute."""
-    text = F.regexp_extract(col(c), _RFC2822, 1)
-    parsed = F.when(text != "", F.to_timestamp_ntz(text, F.lit("d MMM yyyy HH:mm:ss")))
-    return truncate_time(parsed, "minute")
+    """Wall clock written in an RFC 2822 date, offset dropped, cut to the minute.
+
+    Null when the text has another form or names no real date.
+    """
+    day, month, year, time = (F.regexp_extract(col(c), _RFC2822, i) for i in range(1, 5))
+    at = F.instr(F.lit(_MONTHS), month)
+    number = F.when((month != "") & (at % 3 == 1), int_div(at + 2, F.lit(3)))
+    text = F.format_string("%s-%02d-%s %s", year, number, F.lpad(day, 2, "0"), time)
+    return truncate_time(text.try_cast("timestamp_ntz"), "minute")
+
+
+def wall_clock(time: datetime) -> Column:
+    """A zone-less time as a column, whatever the time zones of Python and the session."""
+    return F.lit(time.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def time_label(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

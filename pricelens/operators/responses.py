@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.expressions import (
-    is_amount, is_digits, response_time, shift_hours, snapshot_id, to_amount, truncate_time,
+    is_amount, is_digits, response_time, shift_hours, snapshot_id, to_amount, truncate_time, wall_clock,
 )
 from pricelens.schemas import BODY, ITEM, OBSERVATION_COLUMNS
 from pricelens.sources.keywords import DEFAULT_SEASON, classify_keyword
@@ -31,12 +31,14 @@ def parse_responses(landing: DataFrame) -> DataFrame:
     """Distinct landed rows with the parsed body ``j`` and a ``body_ok`` flag.
 
     Exact repeated rows count once.  ``body_ok`` is true when the body is a
-    JSON object.
+    JSON object with nothing after it.
     """
     parsed = landing.dropDuplicates().withColumn(
         "j", F.from_json("body", BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     )
     body_ok = F.col("body").isNotNull() & F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
+    # The parser stops at the end of the object; as the only element of an array it has to be all there is.
+    body_ok &= F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
     return parsed.withColumn("body_ok", F.coalesce(body_ok, F.lit(False)))
 
 
@@ -79,8 +81,12 @@ def item_reject_reason() -> Column:
     return F.when(~pid_ok, F.lit("product_id")).when(~price_ok, F.lit("price"))
 
 
-def classify_items(items: DataFrame) -> DataFrame:
-    return items.withColumn("reason", item_reject_reason())
+def classify_items(items: DataFrame, clock: str = "fetch_hour") -> DataFrame:
+    """Adds the reason an item can't be loaded; ``build_time`` if snapshots need that time and it can't be read."""
+    reason = item_reject_reason()
+    if clock == "build_time":
+        reason = F.coalesce(reason, F.when(response_time("last_build").isNull(), F.lit("build_time")))
+    return items.withColumn("reason", reason)
 
 
 def item_rejects(classified: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ def normalize_listings(loadable: DataFrame, dim: DataFrame, clock: str = "fetch_
     if clock == "run_hour":
         if run_time is None:
             raise ValueError("clock 'run_hour' needs run_time")
-        stamp, grain = (lambda: truncate_time(F.lit(run_time).cast("timestamp_ntz"), "hour")), "hour"
+        stamp, grain = (lambda: truncate_time(wall_clock(run_time), "hour")), "hour"
     else:
         stamp, grain = CLOCKS[clock]
     rows = loadable.select(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pricelens.functions.expressions import rounded_mean
 from pricelens.operators import anomaly, series, summaries
 from pricelens.sources.tables import read_table
 
@@ -36,35 +38,56 @@ def history_keyword_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_anomalies_of(series.hourly_series(read_table(spark, data_dir, "price_history")))
 
 
+def keyword_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's daily mean, low and high price and how many of its hours were anomalies,
+    to chart a season's prices beside the hourly flags."""
+    hourly = series.hourly_series(read_table(spark, data_dir, "price_history")).filter(F.col("keyword").isNotNull())
+    hourly = hourly.select("keyword", "dt", "seq", "keyword_type", "lprice").checkpoint()
+    flags = keyword_anomalies_of(hourly).groupBy("keyword", F.to_date("id").alias("day")).agg(
+        F.sum("anomal").alias("anomalies"))
+    days = hourly.groupBy("keyword", F.to_date("dt").alias("day")).agg(
+        F.max_by("keyword_type", F.struct("dt", "seq")).alias("keyword_type"),
+        F.sum("lprice").alias("paid"), F.count("lprice").alias("prices"),
+        F.min("lprice").alias("min_price"), F.max("lprice").alias("max_price"), F.count(F.lit(1)).alias("observations"))
+    return days.join(flags, ["keyword", "day"]).select(
+        "keyword", "day", "keyword_type", rounded_mean("paid", "prices").alias("avg_price"), "min_price", "max_price",
+        "observations", "anomalies")
+
+
 # -- the same questions in plain SQL, used to test the jobs --------------------------------
 
-_SUMMARY = """
-summary AS (
-  SELECT strftime(date_trunc('second', dt), '%Y-%m-%d %H:%M:%S') AS dt, keyword,
-         CAST(CASE WHEN sum(lprice) >= 0 THEN (2 * sum(lprice) + count(*)) // (2 * count(*))
-                   ELSE -((-2 * sum(lprice) + count(*)) // (2 * count(*))) END AS BIGINT) AS avg_price,
-         min(lprice) AS min_price, max(lprice) AS max_price, count(*) AS rows
-  FROM {src} WHERE keyword IS NOT NULL
-  GROUP BY 1, 2)
-"""
-
-_ANOMALY_SELECT = """
-SELECT c.dt AS id, c.keyword, c.avg_price, c.min_price, c.max_price,
-       CASE WHEN p.avg_price IS NULL THEN 0
-            WHEN p.avg_price = 0 THEN 0
-            WHEN abs(c.avg_price - p.avg_price)::DOUBLE / p.avg_price >= 0.05 THEN 1 ELSE 0 END::INTEGER AS anomal,
-       CASE WHEN p.avg_price IS NULL THEN 0.0
-            WHEN p.avg_price = 0 THEN NULL
-            ELSE abs(c.avg_price - p.avg_price)::DOUBLE / p.avg_price END AS diff_pct
-FROM summary c LEFT JOIN summary p
-  ON c.keyword = p.keyword
- AND p.dt = strftime(strptime(c.dt, '%Y-%m-%d %H:%M:%S') - INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S')"""
-
-KEYWORD_PRICE_SUMMARY_SQL = "WITH " + _SUMMARY.format(src="tracked_prices") + "SELECT * FROM summary"
-
-KEYWORD_ANOMALIES_SQL = "WITH " + _SUMMARY.format(src="tracked_prices") + _ANOMALY_SELECT
+PRICES = """prices AS (
+  SELECT keyword, date_trunc('second', dt) AS polled, sum(lprice) AS paid, count(*) AS rows,
+         CAST(sign(paid) * ((2 * abs(paid) + rows) // (2 * rows)) AS BIGINT) AS avg_price,
+         min(lprice) AS min_price, max(lprice) AS max_price
+  FROM {src} WHERE keyword IS NOT NULL GROUP BY ALL)"""
+
+MOVES = """, an_hour_on AS (SELECT keyword, polled + INTERVAL 1 HOUR AS polled, avg_price AS base FROM prices),
+moves AS (
+  SELECT prices.*, if(base IS NULL, 0.0, abs(avg_price - base) / nullif(CAST(base AS DOUBLE), 0)) AS diff_pct
+  FROM prices LEFT JOIN an_hour_on USING (keyword, polled))
+SELECT strftime(polled, '%Y-%m-%d %H:%M:%S') AS id, keyword, avg_price, min_price, max_price,
+       CAST(coalesce(diff_pct, 0) >= 0.05 AS INTEGER) AS anomal, diff_pct
+FROM moves"""
+
+KEYWORD_PRICE_SUMMARY_SQL = "WITH " + PRICES.format(src="tracked_prices") + """
+SELECT strftime(polled, '%Y-%m-%d %H:%M:%S') AS dt, keyword, avg_price, min_price, max_price, rows FROM prices"""
+
+KEYWORD_ANOMALIES_SQL = "WITH " + PRICES.format(src="tracked_prices") + MOVES
 
 HISTORY_KEYWORD_ANOMALIES_SQL = """WITH hourly AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM price_history WHERE id IS NOT NULL)
-  WHERE rn = 1), """ + _SUMMARY.format(src="hourly") + _ANOMALY_SELECT
+  SELECT * FROM price_history WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+""" + PRICES.format(src="hourly") + MOVES
+
+KEYWORD_PRICE_TREND_SQL = HISTORY_KEYWORD_ANOMALIES_SQL.replace("WITH hourly", "WITH flags AS (WITH hourly") + """),
+observed AS (
+  SELECT * FROM price_history WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+days AS (
+  SELECT keyword, CAST(dt AS DATE) AS day, last(keyword_type ORDER BY dt, seq) AS keyword_type,
+         sum(lprice) AS paid, count(*) AS observations, min(lprice) AS min_price, max(lprice) AS max_price
+  FROM observed WHERE keyword IS NOT NULL GROUP BY ALL)
+SELECT keyword, day, keyword_type,
+       CAST((2 * paid + observations) // (2 * observations) AS BIGINT) AS avg_price, min_price, max_price, observations,
+       (SELECT CAST(sum(anomal) AS BIGINT) FROM flags
+        WHERE flags.keyword = days.keyword AND CAST(flags.id[:10] AS DATE) = days.day) AS anomalies
+FROM days"""

@@ -34,23 +34,28 @@ def digest(found: DataFrame) -> DataFrame:
 
 
 def write_digest(found: DataFrame, outbox: AppendTable) -> DataFrame:
-    """Append the digest (if there are signals) to the outbox; returns it."""
+    """Put the digest (if there are signals) into the outbox, once per hour of its newest signal; returns it."""
     d = digest(found)
-    outbox.append(alerts.outbox_rows(d, "buy_digest", F.date_format(F.localtimestamp(), "yyyy-MM-dd'T'HH")))
+    hour = F.date_format(found.agg(F.max("dt")).scalar(), "yyyy-MM-dd'T'HH")
+    alerts.post(alerts.outbox_rows(d, "buy_digest", hour), outbox)
     return d
 
 
 def strong_alerts(found: DataFrame, max_pct: float = -10.0) -> DataFrame:
     """Strong signals ranked by the largest fall first, one message each."""
-    ranked = signals.rank_signals(signals.strong_signals(found, max_pct))
-    return alerts.render_signal_alerts(ranked).select(*STRONG_COLUMNS)
+    return _rendered(found, max_pct).select(*STRONG_COLUMNS)
+
+
+def _rendered(found: DataFrame, max_pct: float) -> DataFrame:
+    return alerts.render_signal_alerts(signals.rank_signals(signals.strong_signals(found, max_pct)))
 
 
 def write_strong_alerts(found: DataFrame, outbox: AppendTable, max_pct: float = -10.0) -> DataFrame:
-    msgs = strong_alerts(found, max_pct)
-    outbox.append(alerts.outbox_rows(msgs.orderBy("rank"), "strong_signal",
-                                     F.format_string("%06d", F.col("rank"))))
-    return msgs
+    """Put the strong alerts into the outbox, once per product and time; returns them."""
+    messages = _rendered(found, max_pct)
+    key = F.concat_ws("@", F.col("product_id").cast("string"), F.date_format("dt", "yyyy-MM-dd'T'HH:mm:ss"))
+    alerts.post(alerts.outbox_rows(messages.orderBy("rank"), "strong_signal", key), outbox)
+    return messages.select(*STRONG_COLUMNS)
 
 
 # -- queries over a data folder ------------------------------------------------------------

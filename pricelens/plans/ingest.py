@@ -21,7 +21,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.expressions import snapshot_period
+from pricelens.functions.expressions import snapshot_period, wall_clock
 from pricelens.operators import anomaly, quality, responses, summaries, writes
 from pricelens.operators.writes import append_with_ids
 from pricelens.plans import anomaly as anomaly_plans
@@ -76,7 +76,7 @@ def land(landing: DataFrame, keyword_map: DataFrame, clock: str = "fetch_hour",
         bad = responses.response_rejects(parsed).limit(1).count()
         if bad:
             raise RejectedResponses("the landing holds failed or unreadable responses")
-    classified = responses.classify_items(responses.flatten_items(parsed))
+    classified = responses.classify_items(responses.flatten_items(parsed), clock)
     rows = responses.normalize_listings(responses.loadable_items(classified), keywords.keyword_dim(keyword_map),
                                         clock, default_season, run_time)
     return Landed(parsed, classified, rows)
@@ -101,7 +101,7 @@ def quarantine_rejects(landed: Landed, table: AppendTable | None) -> dict:
     """Write the rejects to the quarantine table; returns counts per reason."""
     if table is None:
         return {}
-    reasons = ("status", "body", "product_id", "price")
+    reasons = ("status", "body", "product_id", "price", "build_time")
     table.append(landed.rejects(), None, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
     report = {r: int(table.last_metrics[r]) for r in reasons if table.last_metrics[r]}
     log.info("quarantined %s", report)
@@ -162,9 +162,10 @@ def load_layered(landed: Landed, staging: VersionedTable, history: AppendTable,
     batch = landed.rows.checkpoint()
     if batch.isEmpty():
         log.info("empty batch: staging and history unchanged")
+        report.total = history.read().count()
         return report
     staging.replace(batch.select(*STAGING.fieldNames()))
-    stamp: Column = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
+    stamp: Column = wall_clock(loaded_at) if loaded_at else F.localtimestamp()
     new = (
         append_with_ids(history.latest_max("seq"), batch, responses.arrival_order(), "seq")
         .withColumn("lprice", F.coalesce("lprice", F.lit(0)))
@@ -175,7 +176,8 @@ def load_layered(landed: Landed, staging: VersionedTable, history: AppendTable,
     report.loaded = history.append(new)
     seg = history.read_segment(history.last_segment).agg(F.max("seq")).collect()[0][0]
     report.max_seq = seg
-    log.info("history: appended %d rows, highest seq %s", report.loaded, seg)
+    report.total = history.read().count()
+    log.info("history: appended %d rows, total %d, highest seq %s", report.loaded, report.total, seg)
     return report
 
 
@@ -183,7 +185,7 @@ def append_snapshots_to_history(snapshots: DataFrame, history: AppendTable,
                                 loaded_at: datetime | None = None) -> int:
     """Append snapshot rows to the history again with fresh ids (ordered by
     their old ``seq``) and a load time; nothing is deduplicated."""
-    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
+    stamp = wall_clock(loaded_at) if loaded_at else F.localtimestamp()
     new = append_with_ids(history.latest_max("seq"), snapshots.withColumnRenamed("seq", "old_seq"),
                           [F.col("old_seq").asc_nulls_last(), F.col("id").asc()], "seq")
     new = (new.withColumn("lprice", F.coalesce("lprice", F.lit(0)))
@@ -577,8 +579,8 @@ store AS (
 BUY_TIMING_HOURLY_RUN_SQL = (_store_after_load(_FETCH_HOUR) + "," + buy_plans._CHANGES.format(src="store")
                              + buy_plans._SIGNAL_SELECT.format(src="store"))
 
-KEYWORD_ANOMALY_HOURLY_RUN_SQL = (_store_after_load(_SEOUL_HOUR) + "," + anomaly_plans._SUMMARY.format(src="store")
-                                  + anomaly_plans._ANOMALY_SELECT)
+KEYWORD_ANOMALY_HOURLY_RUN_SQL = (_store_after_load(_SEOUL_HOUR) + "," + anomaly_plans.PRICES.format(src="store")
+                                  + anomaly_plans.MOVES)
 
 # Drop alerts after the layered cycle, without the free-worded text and payload.
 LAYERED_HOURLY_RUN_ALERTS_SQL = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,12 +71,12 @@ def refresh_mart(history: DataFrame, mart: VersionedTable, batch: DataFrame | No
 
 
 def write_drop_alerts(mart: DataFrame, outbox: AppendTable, ratio: float = 0.8) -> DataFrame:
-    """Append one drop alert per qualifying product to the outbox, keyed by product and time."""
+    """Put one drop alert per qualifying product into the outbox, keyed by product and time, once each."""
     messages = alerts.drop_alerts(mart, ratio)
     rows = alerts.outbox_rows(messages, "drop_alert",
                               F.concat_ws("@", F.col("product_id").cast("string"),
                                           F.date_format("dt", "yyyy-MM-dd'T'HH:mm:ss")))
-    outbox.append(rows)
+    alerts.post(rows, outbox)
     return messages
 
 
@@ -115,6 +115,19 @@ def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.product_price_summary(read_table(spark, data_dir, "price_history")).select(*MART_COLUMNS)
 
 
+def mall_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's share of a keyword's products and of its price drops, to see whether one shop drives the alerts."""
+    history = read_table(spark, data_dir, "price_history").filter(F.col("product_id").isNotNull())
+    listings = history.groupBy("product_id").agg(
+        F.max_by(F.struct("keyword", "mall_name"), F.struct("dt", "seq")).alias("last")).select("product_id", "last.*")
+    dropped = below_peak(history).select("product_id", F.lit(1).alias("dropped"))
+    shops = listings.join(dropped, "product_id", "left").groupBy("keyword", "mall_name").agg(
+        F.count(F.lit(1)).alias("listings"), F.count("dropped").alias("drops"))
+    keyword = Window.partitionBy("keyword")
+    return shops.select("*", (F.col("listings") / F.sum("listings").over(keyword)).alias("listing_share"),
+                        F.try_divide("drops", F.sum("drops").over(keyword)).alias("drop_share"))
+
+
 def first_last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.first_last_observation(read_table(spark, data_dir, "price_history"))
 
@@ -226,3 +239,14 @@ SELECT product_id, dt, last_price - max_price AS max_drop,
        CASE WHEN max_price = 0 THEN NULL ELSE (last_price - max_price)::DOUBLE / max_price * 100 END AS max_drop_pct
 FROM mart_products
 WHERE last_price::DOUBLE <= max_price::DOUBLE * 0.8 OR last_price::DOUBLE <= avg_price::DOUBLE * 0.8"""
+
+MALL_SHARE_SQL = """
+WITH dropped AS (""" + PRODUCTS_BELOW_PEAK_SQL + """),
+listed AS (
+  SELECT product_id, last(keyword ORDER BY dt, seq) AS keyword, last(mall_name ORDER BY dt, seq) AS mall_name
+  FROM price_history WHERE product_id IS NOT NULL GROUP BY product_id),
+shops AS (
+  SELECT listed.keyword, mall_name, count(*) AS listings, count(dropped.product_id) AS drops
+  FROM listed LEFT JOIN dropped USING (product_id) GROUP BY ALL)
+SELECT *, listings / sum(listings) OVER same AS listing_share, drops / nullif(sum(drops) OVER same, 0) AS drop_share
+FROM shops WINDOW same AS (PARTITION BY keyword)"""

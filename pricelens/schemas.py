@@ -20,10 +20,10 @@ ITEM_FIELDS = (
 ITEM = _struct(*[(name, S) for name in ITEM_FIELDS])
 
 # The response body.  Items stay raw JSON text so rejects keep the item as sent;
-# a body that is not a JSON object lands in _corrupt_record.
+# a body that is not a JSON object lands in _corrupt_record.  Other fields of the
+# body are not declared, so nothing in them can spoil a response.
 BODY = _struct(
-    ("lastBuildDate", S), ("total", L), ("start", L), ("display", L),
-    ("items", T.ArrayType(S)), ("_corrupt_record", S),
+    ("lastBuildDate", S), ("items", T.ArrayType(S)), ("_corrupt_record", S),
 )
 
 # Canonical observation columns, in stored order (without id and seq).

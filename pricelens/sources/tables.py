@@ -31,6 +31,9 @@ from pricelens.schemas import TABLE_SCHEMAS
 
 _SUCCESS = "_SUCCESS"
 
+#: Period of the rows that name none.
+NO_PERIOD = "none"
+
 
 class _Fs:
     """Minimal Hadoop FileSystem access: list, exists."""
@@ -81,20 +84,34 @@ class _Numbered:
         self._fs = _Fs(spark)
         self.last_metrics: dict = {}
 
-    def _numbers(self) -> list[int]:
-        pat = re.compile(rf"^{self.prefix}=(\d+)$")
-        found = (pat.match(name) for name in self._fs.child_dirs(self.root))
-        return sorted(int(m.group(1)) for m in found if m)
-
-    def _folder(self, n: int) -> str:
-        return join_path(self.root, f"{self.prefix}={n:08d}")
-
-    def _committed(self) -> list[int]:
-        return [n for n in self._numbers() if self._fs.exists(join_path(self._folder(n), _SUCCESS))]
+    def _attempts(self) -> dict[int, list[str]]:
+        """Folder names by number.  A write that stopped half-way leaves a folder
+        without ``_SUCCESS``, which is never read; the next attempt gets a suffix."""
+        pat = re.compile(rf"^{self.prefix}=(\d+)(\.\d+)?$")
+        found: dict[int, list[str]] = {}
+        for name in self._fs.child_dirs(self.root):
+            if m := pat.match(name):
+                found.setdefault(int(m.group(1)), []).append(name)
+        return dict(sorted(found.items()))
+
+    def _committed(self) -> dict[int, str]:
+        """Paths of the committed folders by number, in order."""
+        paths = ((n, join_path(self.root, name)) for n, names in self._attempts().items() for name in names)
+        return {n: path for n, path in paths if self._fs.exists(join_path(path, _SUCCESS))}
+
+    def _new_folder(self, n: int) -> str:
+        """Where to write folder ``n``; a committed one is never written again."""
+        if n in self._committed():
+            raise FileExistsError(f"{self.root}: {self.prefix}={n} is already committed")
+        tried = len(self._attempts().get(n, []))
+        return join_path(self.root, f"{self.prefix}={n:08d}" + (f".{tried}" if tried else ""))
 
     def _next(self) -> int:
-        numbers = self._numbers()
-        return (numbers[-1] + 1) if numbers else 1
+        return max(self._attempts(), default=0) + 1
+
+    def _existing(self, path: str | None) -> str | None:
+        """The path of an earlier table to start from, if there is one."""
+        return path if path and self._fs.exists(path) else None
 
     def _write(self, df: DataFrame, n: int, *metrics) -> int:
         """Write ``df`` as folder ``n``; returns the number of rows written.
@@ -104,7 +121,7 @@ class _Numbered:
         """
         obs = Observation()
         df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("errorifexists").parquet(
-            self._folder(n))
+            self._new_folder(n))
         self.last_metrics = dict(obs.get)
         return int(self.last_metrics["rows"])
 
@@ -118,13 +135,13 @@ class VersionedTable(_Numbered):
                  seed: str | None = None):
         super().__init__(spark, root)
         self.schema = schema
-        self.seed = seed
+        self.seed = self._existing(seed)
         self.last_write_rows: int | None = None
 
     def current_path(self) -> str | None:
         committed = self._committed()
         if committed:
-            return self._folder(committed[-1])
+            return committed[max(committed)]
         return self.seed
 
     def exists(self) -> bool:
@@ -158,11 +175,11 @@ class AppendTable(_Numbered):
                  seeds: Sequence[str] = ()):
         super().__init__(spark, root)
         self.schema = schema
-        self.seeds = list(seeds)
+        self.seeds = [seed for seed in seeds if self._existing(seed)]
         self.last_segment: int | None = None
 
     def paths(self) -> list[str]:
-        return self.seeds + [self._folder(n) for n in self._committed()]
+        return [*self.seeds, *self._committed().values()]
 
     def read(self) -> DataFrame:
         paths = self.paths()
@@ -186,7 +203,7 @@ class AppendTable(_Numbered):
         return None
 
     def read_segment(self, n: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(n))
+        return self.spark.read.schema(self.schema).parquet(self._committed()[n])
 
     def append(self, df: DataFrame, segment: int | None = None, *metrics) -> int:
         """Append ``df`` as a new segment (or as segment ``segment``); returns rows written.
@@ -256,13 +273,12 @@ class PeriodTable(_Numbered):
                  seed: str | None = None):
         super().__init__(spark, root)
         self.schema = schema
-        self.period_of = period_of
-        self.seed = seed
+        self.period_of = lambda: F.coalesce(period_of(), F.lit(NO_PERIOD))
+        self.seed = self._existing(seed)
 
     def _period_paths(self) -> dict[str, str]:
         latest: dict[str, str] = {}
-        for n in self._committed():
-            folder = self._folder(n)
+        for folder in self._committed().values():
             for name in self._fs.child_dirs(folder):
                 if name.startswith("period="):
                     latest[name[7:]] = join_path(folder, name)
@@ -304,7 +320,7 @@ class PeriodTable(_Numbered):
 
     def periods_of(self, df: DataFrame) -> list[str]:
         """The distinct periods of ``df`` (bounded by the time span a batch covers)."""
-        return [r[0] for r in df.select(self.period_of().alias("period")).distinct().collect() if r[0] is not None]
+        return [r[0] for r in df.select(self.period_of().alias("period")).distinct().collect()]
 
     def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None) -> int:
         """Write ``df`` as the full new content of the periods it holds.
@@ -325,5 +341,5 @@ class PeriodTable(_Numbered):
         # task and splits a large one by the advisory partition size.
         (out.observe(obs, F.count_if(F.col("_emptied").isNull()).alias("rows"))
          .hint("rebalance", "period")
-         .write.mode("errorifexists").partitionBy("period").parquet(self._folder(self._next())))
+         .write.mode("errorifexists").partitionBy("period").parquet(self._new_folder(self._next())))
         return int(obs.get["rows"])

@@ -11,6 +11,7 @@ CASES = [
     (mart.product_price_summary, mart.PRODUCT_PRICE_SUMMARY_SQL),
     (mart.first_last_observation, mart.FIRST_LAST_OBSERVATION_SQL),
     (mart.product_attribute_variants, mart.PRODUCT_ATTRIBUTE_VARIANTS_SQL),
+    (mart.mall_share, mart.MALL_SHARE_SQL),
     (mart.price_mart_refresh, mart.PRICE_MART_REFRESH_SQL),
 ]
 

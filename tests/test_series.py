@@ -15,6 +15,7 @@ CASES = [
     (anomaly.keyword_price_summary, anomaly.KEYWORD_PRICE_SUMMARY_SQL),
     (anomaly.keyword_anomalies, anomaly.KEYWORD_ANOMALIES_SQL),
     (anomaly.history_keyword_anomalies, anomaly.HISTORY_KEYWORD_ANOMALIES_SQL),
+    (anomaly.keyword_price_trend, anomaly.KEYWORD_PRICE_TREND_SQL),
 ]
 
 
