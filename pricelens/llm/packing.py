@@ -19,6 +19,7 @@ import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ SLACK = 1 / 64
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers before it starts anew.
+REMEMBERED = 1_500_000
 #: Documents tokenised together, and bytes of ids handed back together.
 _TOGETHER, _OUT_BYTES = 500, 8_000_000
 
@@ -72,6 +73,12 @@ class WordIds:
             self.known[word] = ids[start:end].tobytes()
 
 
+@cache
+def _word_ids(path: str) -> WordIds:
+    """One per worker, so that its later tasks go on with the words it knows."""
+    return WordIds(path)
+
+
 @dataclass(frozen=True, slots=True)
 class Piece:
     """Some consecutive ids of a document; ``start`` counts the document's ids before them."""
@@ -153,7 +160,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = END_ID, capacity: int =
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids, packer = WordIds(vocabulary), Packer(capacity)
+        word_ids, packer = _word_ids(vocabulary), Packer(capacity)
 
         def sequences() -> Iterator[Sequence]:
             for batch in batches:
