@@ -23,6 +23,10 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 DIGITS_PATTERN = r"^[0-9]+$"
 
+# Unicode white space.
+WHITE_SPACE = ("\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,14 +37,19 @@ def strip_tags(c: Column | str) -> Column:
     return F.regexp_replace(col(c), TAG_PATTERN, "")
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without white space at both ends."""
+    return F.trim(col(c), F.lit(WHITE_SPACE))
+
+
 def is_digits(c: Column | str) -> Column:
-    """True when the space-trimmed text is one or more ASCII digits."""
-    return F.coalesce(F.trim(col(c)).rlike(DIGITS_PATTERN), F.lit(False))
+    """True when the trimmed text is one or more ASCII digits."""
+    return F.coalesce(trimmed(c).rlike(DIGITS_PATTERN), F.lit(False))
 
 
 def is_blank(c: Column | str) -> Column:
     c = col(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trimmed(c) == "")
 
 
 def is_amount(c: Column | str) -> Column:
@@ -51,7 +60,7 @@ def is_amount(c: Column | str) -> Column:
 def to_amount(c: Column | str) -> Column:
     """Trimmed text as a whole amount; null or blank is 0; other text is null."""
     c = col(c)
-    return F.when(is_blank(c), F.lit(0).cast("bigint")).otherwise(F.trim(c).try_cast("bigint"))
+    return F.when(is_blank(c), F.lit(0).cast("bigint")).otherwise(trimmed(c).try_cast("bigint"))
 
 
 def truncate_time(c: Column | str, unit: str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.expressions import (
-    is_amount, is_digits, response_time, shift_hours, snapshot_id, to_amount, truncate_time, wall_clock,
+    is_amount, is_digits, response_time, shift_hours, snapshot_id, to_amount, trimmed, truncate_time,
+    wall_clock,
 )
 from pricelens.schemas import BODY, ITEM, OBSERVATION_COLUMNS
 from pricelens.sources.keywords import DEFAULT_SEASON, classify_keyword
@@ -75,7 +76,7 @@ def flatten_items(parsed: DataFrame) -> DataFrame:
 def item_reject_reason() -> Column:
     """``product_id`` when the id is missing, blank or not digits; else ``price``
     when a price is neither blank nor digits; null for a loadable item."""
-    pid_ok = is_digits("product_id_text") & F.trim("product_id_text").try_cast("bigint").isNotNull()
+    pid_ok = is_digits("product_id_text") & trimmed("product_id_text").try_cast("bigint").isNotNull()
     price_ok = (is_amount("lprice") & is_amount("hprice")
                 & to_amount("lprice").isNotNull() & to_amount("hprice").isNotNull())
     return F.when(~pid_ok, F.lit("product_id")).when(~price_ok, F.lit("price"))
@@ -139,7 +140,7 @@ def normalize_listings(loadable: DataFrame, dim: DataFrame, clock: str = "fetch_
         stamp().alias("dt"),
         F.col("brand"), F.col("category1"), F.col("category2"), F.col("category3"), F.col("category4"),
         to_amount("hprice").alias("hprice"), F.col("image"), F.col("link"), to_amount("lprice").alias("lprice"),
-        F.col("maker"), F.col("mall_name"), F.trim("product_id_text").cast("bigint").alias("product_id"),
+        F.col("maker"), F.col("mall_name"), trimmed("product_id_text").cast("bigint").alias("product_id"),
         F.col("product_type"), F.col("title"),
     )
     rows = classify_keyword(rows, dim, default_season)

@@ -9,7 +9,7 @@ whose partition key is the snapshot id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.writes import keep_first
@@ -49,15 +49,26 @@ def price_changes(obs: DataFrame) -> DataFrame:
     )
 
 
+def numbered_runs(obs: DataFrame, starts: Column, name: str) -> DataFrame:
+    """Numbers a product's runs from 1 in time order; a run begins where ``starts`` is true."""
+    so_far = product_window().rowsBetween(Window.unboundedPreceding, 0)
+    return obs.withColumn("_starts", starts.cast("int")).withColumn(
+        name, F.sum("_starts").over(so_far).cast("int")).drop("_starts")
+
+
 def trailing_window(changes: DataFrame, hours: int = 24) -> DataFrame:
     """Defined rows newer than ``hours`` before the latest defined time over all products.
 
-    The latest time is a scalar subquery, evaluated once and inlined into
-    the filter; the bound is strict.
+    The bound is strict.  Rows that old for their own product are too old for
+    all, so they go first, in the windows that found the changes; the rest is
+    small, and checkpointed to take the latest time from it without reading
+    the input again.
     """
-    defined = changes.filter(F.col("defined"))
-    latest = defined.agg(F.max("dt")).scalar()
-    return defined.filter(F.col("dt") > latest - F.make_dt_interval(hours=F.lit(hours)))
+    span = F.make_dt_interval(hours=F.lit(hours))
+    own_latest = F.max("dt").over(Window.partitionBy("product_id"))
+    recent = (changes.filter(F.col("defined")).withColumn("_latest", own_latest)
+              .filter(F.col("dt") > F.col("_latest") - span).drop("_latest").checkpoint())
+    return recent.filter(F.col("dt") > recent.agg(F.max("dt")).scalar() - span)
 
 
 def moving_average(window_rows: DataFrame, n: int = 12) -> DataFrame:
@@ -76,7 +87,8 @@ def moving_average(window_rows: DataFrame, n: int = 12) -> DataFrame:
 def recent_price_stats(obs: DataFrame, hours: int = 24, min_points: int = 12) -> DataFrame:
     """Per product with at least ``min_points`` defined changes in the trailing window:
     first, last, extremes, unrounded mean, the final 12-row mean and the change."""
-    rows = moving_average(trailing_window(price_changes(obs), hours), min_points)
+    changes = price_changes(obs.select("product_id", "dt", "seq", "lprice"))
+    rows = moving_average(trailing_window(changes, hours), min_points)
     order = F.struct("dt", "seq")
     ma = f"ma{min_points}"
     return (

@@ -77,7 +77,8 @@ def price_change_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_average_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = series.trailing_window(series.price_changes(_tracked(spark, data_dir)))
+    obs = _tracked(spark, data_dir).select("id", "product_id", "dt", "seq", "lprice")
+    rows = series.trailing_window(series.price_changes(obs))
     return series.moving_average(rows).select("id", "product_id", "dt", "lprice", F.col("n").cast("int"), "ma12")
 
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.expressions import snapshot_period, wall_clock
+from pricelens.functions.expressions import WHITE_SPACE, snapshot_period, truncate_time, wall_clock
 from pricelens.operators import anomaly, quality, responses, summaries, writes
 from pricelens.operators.writes import append_with_ids
 from pricelens.plans import anomaly as anomaly_plans
@@ -195,6 +195,37 @@ def append_snapshots_to_history(snapshots: DataFrame, history: AppendTable,
     return history.append(new)
 
 
+REPLAY = "run_time timestamp_ntz, table_name string, loaded_rows bigint, total_rows bigint, highest_seq bigint"
+
+
+def replay_hours(landing: DataFrame, keyword_map: DataFrame, ws: Workspace) -> DataFrame:
+    """Load the landing hour by hour into the tables of ``ws``, as the scheduled runs would have.
+
+    Each hour that any poll names is one run; missing tables are created.
+    Returns what each run loaded into every table, four rows a run.
+    """
+    staging, mart = ws.versioned("staging", STAGING).ensure(), ws.versioned("mart", MART)
+    history, quarantine = ws.appendable("history", HISTORY), ws.appendable("quarantine", QUARANTINE)
+    store, report, top = snapshot_store(ws), [], None
+    hour_of = truncate_time("fetched_at", "hour").alias("hour")
+    for (hour,) in landing.select(hour_of).distinct().orderBy("hour").collect():
+        polls = landing.filter((F.col("fetched_at") >= wall_clock(hour))
+                               & (F.col("fetched_at") < wall_clock(hour + timedelta(hours=1))))
+        landed = land(polls, keyword_map, "run_hour", run_time=hour)
+        landed.rows = landed.rows.checkpoint()  # read for three tables
+        appended = load_layered(landed, staging, history, hour, quarantine)
+        kept = load_keyed_store(landed, store, "replace")
+        summarised = mart_plans.refresh_mart(history.read(), mart)
+        top = appended.max_seq or top
+        report += [
+            (hour, "staging", appended.loaded, staging.read().count(), None),
+            (hour, "history", appended.loaded, appended.total, top),
+            (hour, "snapshots", kept.loaded, kept.total, None),
+            (hour, "mart", summarised.upserted, summarised.total, None),
+        ]
+    return landing.sparkSession.createDataFrame(report, REPLAY)
+
+
 # -- queries over a data folder ------------------------------------------------------------
 
 
@@ -379,8 +410,16 @@ def layered_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_plans.write_drop_alerts(mart.read(), ws.appendable("outbox", OUTBOX))
 
 
+def replay_landed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild an empty deployment from the landed responses; returns each run's load report."""
+    return replay_hours(read_responses(spark, table_path(data_dir, "search_responses")),
+                        read_table(spark, data_dir, "keyword_map"), Workspace(spark))
+
+
 # -- the same questions in plain SQL over the stored tables, used to test the jobs --------
 
+_SPACE = f"'{WHITE_SPACE}'"
+
 _LANDED = r"""
 r AS (SELECT DISTINCT * FROM search_responses),
 parsed AS (
@@ -411,29 +450,29 @@ items AS (
   FROM raw_items),
 cls AS (
   SELECT *, CASE
-      WHEN product_id_text IS NULL OR NOT regexp_full_match(trim(product_id_text), '[0-9]+') THEN 'product_id'
-      WHEN NOT (lprice IS NULL OR trim(lprice) = '' OR regexp_full_match(trim(lprice), '[0-9]+'))
-        OR NOT (hprice IS NULL OR trim(hprice) = '' OR regexp_full_match(trim(hprice), '[0-9]+')) THEN 'price'
+      WHEN product_id_text IS NULL OR NOT regexp_full_match(trim(product_id_text, {space}), '[0-9]+') THEN 'product_id'
+      WHEN NOT (lprice IS NULL OR trim(lprice, {space}) = '' OR regexp_full_match(trim(lprice, {space}), '[0-9]+'))
+        OR NOT (hprice IS NULL OR trim(hprice, {space}) = '' OR regexp_full_match(trim(hprice, {space}), '[0-9]+')) THEN 'price'
     END AS reason
   FROM items),
 dim AS (
   SELECT keyword, keyword_type FROM (
     SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY list_rank, keyword_type) AS rn FROM keyword_map)
   WHERE rn = 1)
-"""
+""".replace("{space}", _SPACE)
 
 
 def _normalized(dt: str, id_format: str, default: str = "기타") -> str:
     """Canonical rows of loadable items with the given snapshot time and id format."""
     return f"""
 norm AS (
-  SELECT CAST(trim(c.product_id_text) AS BIGINT)::VARCHAR || '_' || strftime({dt}, '{id_format}') AS id,
+  SELECT CAST(trim(c.product_id_text, {_SPACE}) AS BIGINT)::VARCHAR || '_' || strftime({dt}, '{id_format}') AS id,
          {dt} AS dt, coalesce(d.keyword_type, '{default}') AS keyword_type, c.keyword, c.brand,
          c.category1, c.category2, c.category3, c.category4,
-         CASE WHEN c.hprice IS NULL OR trim(c.hprice) = '' THEN 0 ELSE CAST(trim(c.hprice) AS BIGINT) END AS hprice,
+         CASE WHEN c.hprice IS NULL OR trim(c.hprice, {_SPACE}) = '' THEN 0 ELSE CAST(trim(c.hprice, {_SPACE}) AS BIGINT) END AS hprice,
          c.image, c.link,
-         CASE WHEN c.lprice IS NULL OR trim(c.lprice) = '' THEN 0 ELSE CAST(trim(c.lprice) AS BIGINT) END AS lprice,
-         c.maker, c.mall_name, CAST(trim(c.product_id_text) AS BIGINT) AS product_id, c.product_type, c.title,
+         CASE WHEN c.lprice IS NULL OR trim(c.lprice, {_SPACE}) = '' THEN 0 ELSE CAST(trim(c.lprice, {_SPACE}) AS BIGINT) END AS lprice,
+         c.maker, c.mall_name, CAST(trim(c.product_id_text, {_SPACE}) AS BIGINT) AS product_id, c.product_type, c.title,
          c.fetched_at, c.position
   FROM cls c LEFT JOIN dim d ON c.keyword = d.keyword
   WHERE c.reason IS NULL),
@@ -582,6 +621,24 @@ BUY_TIMING_HOURLY_RUN_SQL = (_store_after_load(_FETCH_HOUR) + "," + buy_plans._C
 KEYWORD_ANOMALY_HOURLY_RUN_SQL = (_store_after_load(_SEOUL_HOUR) + "," + anomaly_plans.PRICES.format(src="store")
                                   + anomaly_plans.MOVES)
 
+REPLAY_LANDED_HOURS_SQL = "WITH " + _LANDED + "," + _normalized(_FETCH_HOUR, "%Y-%m-%d_%H") + """,
+runs AS (SELECT DISTINCT date_trunc('hour', fetched_at) AS run_time FROM search_responses),
+loads AS (
+  SELECT run_time, count(norm.id) AS items, count(DISTINCT norm.id) AS ids
+  FROM runs LEFT JOIN norm ON norm.dt = run_time GROUP BY run_time),
+changed AS (
+  SELECT run_time, product_id FROM runs JOIN norm ON norm.dt <= run_time
+  GROUP BY run_time, product_id HAVING count(DISTINCT lprice) > 1),
+products AS (
+  SELECT run_time, count(product_id) AS n FROM runs LEFT JOIN changed USING (run_time) GROUP BY run_time)
+SELECT run_time, 'history' AS table_name, items AS loaded_rows, CAST(sum(items) OVER so_far AS BIGINT) AS total_rows,
+       nullif(total_rows, 0) AS highest_seq
+FROM loads WINDOW so_far AS (ORDER BY run_time)
+UNION ALL SELECT run_time, 'snapshots', ids, CAST(sum(ids) OVER (ORDER BY run_time) AS BIGINT), NULL FROM loads
+UNION ALL SELECT run_time, 'staging', items,
+                 coalesce(last_value(nullif(items, 0) IGNORE NULLS) OVER (ORDER BY run_time), 0), NULL FROM loads
+UNION ALL SELECT run_time, 'mart', n, n, NULL FROM products"""
+
 # Drop alerts after the layered cycle, without the free-worded text and payload.
 LAYERED_HOURLY_RUN_ALERTS_SQL = (
     "WITH " + _LANDED + "," + _normalized(_FETCH_SECOND, "%Y-%m-%d_%H") + _NEW_HISTORY + """,

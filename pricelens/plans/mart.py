@@ -9,6 +9,8 @@ fresh workspace under the session's checkpoint directory.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +47,27 @@ def mart_batch(history: DataFrame) -> DataFrame:
     return summaries.product_price_summary(history, changed_only=True).select(*MART_COLUMNS)
 
 
+def mart_drift(history: DataFrame, mart: DataFrame) -> DataFrame:
+    """How each stored or due mart row compares with a fresh summary of the history.
+
+    ``missing``: due but not stored; ``unpolled``: stored, without any
+    history; ``unchanged``: stored although its price never changed;
+    ``outdated`` or ``current``: stored and due.
+    """
+    fresh = summaries.product_price_summary(history).withColumn("due", F.col("min_price") != F.col("max_price"))
+    both = mart.alias("stored").join(fresh.alias("fresh"), "product_id", "full")
+    is_stored, due = F.col("stored.dt").isNotNull(), F.coalesce("fresh.due", F.lit(False))
+    compared = [c for c in MART_COLUMNS if c not in ("product_id", "price_diff_pct")]
+    same = reduce(and_, [F.col(f"stored.{c}").eqNullSafe(F.col(f"fresh.{c}")) for c in compared])
+    status = (F.when(~is_stored, "missing").when(F.col("fresh.dt").isNull(), "unpolled").when(~due, "unchanged")
+              .when(same, "current").otherwise("outdated"))
+    return both.filter(is_stored | due).select(
+        "product_id", status.alias("status"), F.col("stored.last_price").alias("stored_last_price"),
+        F.when(due, F.col("fresh.last_price")).alias("fresh_last_price"),
+        alerts.is_price_drop(row="stored.").alias("stored_alert"),
+        F.when(due, alerts.is_price_drop(row="fresh.")).alias("fresh_alert"))
+
+
 @dataclass
 class MartRefresh:
     upserted: int
@@ -143,6 +166,11 @@ def price_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read()
 
 
+def mart_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products of the stored mart are missing, outdated or no longer polled, and which alerts are wrong for it."""
+    return mart_drift(read_table(spark, data_dir, "price_history"), read_table(spark, data_dir, "mart_products"))
+
+
 def drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop alerts for the stored mart, appended to an outbox; returns the messages."""
     outbox = Workspace(spark).appendable("outbox", OUTBOX)
@@ -234,6 +262,20 @@ batch AS (SELECT * EXCLUDE (distinct_prices, n) FROM summary WHERE distinct_pric
 SELECT * FROM mart_products WHERE product_id NOT IN (SELECT product_id FROM batch)
 UNION ALL SELECT * FROM batch"""
 
+_COMPARED = ", ".join(c for c in MART_COLUMNS if c != "price_diff_pct")
+
+MART_DRIFT_CHECK_SQL = "WITH " + _SUMMARY_CTES.format(src="price_history") + f""",
+due AS (SELECT *, last_price <= 0.8::DOUBLE * greatest(max_price, avg_price) AS alert FROM summary WHERE distinct_prices > 1),
+kept AS (SELECT *, last_price <= 0.8::DOUBLE * greatest(max_price, avg_price) AS alert FROM mart_products),
+agreed AS (SELECT {_COMPARED} FROM due INTERSECT SELECT {_COMPARED} FROM kept)
+SELECT product_id,
+       CASE WHEN kept.alert IS NULL THEN 'missing' WHEN product_id IN (SELECT product_id FROM agreed) THEN 'current'
+            WHEN due.alert IS NOT NULL THEN 'outdated'
+            WHEN product_id IN (SELECT product_id FROM summary) THEN 'unchanged' ELSE 'unpolled' END AS status,
+       kept.last_price AS stored_last_price, due.last_price AS fresh_last_price,
+       kept.alert AS stored_alert, due.alert AS fresh_alert
+FROM kept FULL JOIN due USING (product_id)"""
+
 DROP_ALERTS_SQL = """
 SELECT product_id, dt, last_price - max_price AS max_drop,
        CASE WHEN max_price = 0 THEN NULL ELSE (last_price - max_price)::DOUBLE / max_price * 100 END AS max_drop_pct

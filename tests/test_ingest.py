@@ -1,6 +1,8 @@
 import pytest
 
 from pricelens.plans import ingest
+from pricelens.schemas import QUARANTINE
+from pricelens.sources.tables import Workspace, read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -42,3 +44,13 @@ def test_layered_cycle_alerts(spark, data_root, folder):
     got = ingest.layered_hourly_run(spark, d)
     assert_same(got.drop("text", "payload"), ingest.LAYERED_HOURLY_RUN_ALERTS_SQL, d)
     assert got.filter(~got.payload.startswith('{"text":')).count() == 0
+
+
+def test_hourly_replay(spark, sf001):
+    """The first three hours, which have to load what the same hours of a whole replay do."""
+    last = "2026-06-07 08:59:59"
+    landing = read_table(spark, sf001, "search_responses").filter(f"fetched_at <= timestamp_ntz'{last}'")
+    ws = Workspace(spark)
+    report = ingest.replay_hours(landing, read_table(spark, sf001, "keyword_map"), ws)
+    assert assert_same(report, f"SELECT * FROM ({ingest.REPLAY_LANDED_HOURS_SQL}) WHERE run_time <= '{last}'", sf001) == 12
+    assert ws.appendable("quarantine", QUARANTINE).read().count() > 0

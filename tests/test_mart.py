@@ -12,6 +12,7 @@ CASES = [
     (mart.first_last_observation, mart.FIRST_LAST_OBSERVATION_SQL),
     (mart.product_attribute_variants, mart.PRODUCT_ATTRIBUTE_VARIANTS_SQL),
     (mart.mall_share, mart.MALL_SHARE_SQL),
+    (mart.mart_drift_check, mart.MART_DRIFT_CHECK_SQL),
     (mart.price_mart_refresh, mart.PRICE_MART_REFRESH_SQL),
 ]
 

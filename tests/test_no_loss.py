@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.functions.expressions import response_time, wall_clock
+from pricelens.functions.expressions import is_digits, response_time, to_amount, wall_clock
 from pricelens.plans import buy_timing, ingest, mart
 from pricelens.schemas import HISTORY, KEYWORD_MAP, LANDING, MART, OUTBOX, QUARANTINE, SIGNALS, SNAPSHOT, STAGING
 from pricelens.sources.tables import Workspace
@@ -103,3 +103,9 @@ def test_times_do_not_depend_on_the_zone_of_python(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert text == "2026-06-01 12:00:00"
+
+
+def test_any_white_space_around_numbers(spark):
+    row = spark.createDataFrame([("　\t12 \n", " ")], "price string, blank string").select(
+        to_amount("price"), to_amount("blank"), is_digits("price"), is_digits("blank")).first()
+    assert tuple(row) == (12, 0, True, False)

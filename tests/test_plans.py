@@ -26,3 +26,9 @@ def test_flagship_scan_reads_only_needed_columns(spark, sf001):
     plan = mart.products_below_peak(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(product_id)]" in plan
     assert "inserted_at" not in plan and "image" not in plan
+
+
+def test_buy_timing_reads_its_input_once(spark, sf001):
+    """What follows the windows runs on their checkpointed result, not on another scan."""
+    plan = buy_timing.recent_price_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan and "FileScan" not in plan
