@@ -85,8 +85,22 @@ class Parser:
         return end, [(self.kind, m.start(), m.end()) for m in found if self.valid(m.group())]
 
 
-EMAIL = Parser("email", _ALNUM + "._%+-@", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = Parser("ip", _DIGITS + ".", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", _small_parts)
+class AddressParser(Parser):
+    """Reads the domain after an at-sign, then expands to the left over the name.
+
+    Stretches between at-signs are read once, so a long run of letters costs its length.
+    """
+
+    def spans(self, text: str, at: int, floor: int) -> tuple[int, list[Span]]:
+        start, domain = self.left(text, at, floor), self.pattern.match(text, at)
+        if start == at or not domain:
+            return floor, []
+        return domain.end(), [(self.kind, start, domain.end())]
+
+
+EMAIL = AddressParser("email", _ALNUM + "._%+-", r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+# Numbers are read from their first digit and never given back, or a long run of digits would take its length squared.
+IP = Parser("ip", _DIGITS + ".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts)
 CARD = Parser("card", _DIGITS + " -", r"[0-9](?:[ -]?[0-9])+", _card)
 PHONE = Parser("phone", _DIGITS + "+ ().-", r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 10 <= len(_digits(t)) <= 15)
 IBAN = Parser("iban", _ALNUM + " :", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban)

@@ -47,6 +47,17 @@ def test_anchors_find_what_a_full_scan_finds(texts):
         assert sorted(s for s in find(text) if s[0] in private_data.BASE_KINDS) == sorted(all_private(text)), text[:90]
 
 
+def test_long_runs_take_time_in_proportion():
+    # Runs of a million characters: with repeated readings each would take many minutes.
+    run = 1_000_000
+    find = private_data.finder()
+    assert find("1" * run + ".2.3 10.0.0.1") == [("ip", run + 5, run + 13)]
+    assert find("a@" + "b" * run + " c@d.e") == [("email", run + 3, run + 8)]
+    assert find("a" * run + "@b.c") == [("email", 0, run + 4)]
+    assert find("+1" + " " * run + "x") == []
+    assert find("a@" * (run // 2)) == []
+
+
 def test_accounts_and_logins():
     find = private_data.finder()
     assert find("IBAN: DE89 3704 0044 0532 0130 00, thanks") == [("iban", 6, 33)]
