@@ -10,8 +10,10 @@ without comparing every pair:
    first, and each vector indexes only the shortest prefix whose remaining
    suffix has norm below the threshold.  Two unit vectors with cosine at
    least ``t`` share their first common term inside both prefixes, so joining
-   prefixes on the term finds every qualifying pair (and only rare terms
-   fan out).
+   prefixes on the term finds every qualifying pair.  What the terms from
+   there on can add to the cosine is bounded by the two weights of that term
+   and the norms of what follows it; pairs below the threshold by this bound
+   are dropped within the join.
 3. Each candidate pair's cosine is then computed exactly from the full
    vectors and tested after rounding to 9 decimals.
 
@@ -66,13 +68,29 @@ def signatures(weights: DataFrame, key: str = "product_id") -> DataFrame:
 
 
 def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Terms of each signature's prefix under the global (rarest first) order."""
+    """Terms of each signature's prefix under the global (rarest first) order.
+
+    ``rest`` is the norm of the terms after one.
+    """
     order = Window.partitionBy("sig").orderBy(F.col("df").desc(), F.col("term").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     suffix_norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(order))
     bound = threshold - _PREFIX_SLACK
+    rest = F.sqrt(F.greatest(F.col("suffix_norm") * F.col("suffix_norm") - F.col("weight") * F.col("weight"), F.lit(0.0)))
     return vectors.withColumn("suffix_norm", suffix_norm).filter(F.col("suffix_norm") >= F.lit(bound)).select(
-        "sig", "term")
+        "sig", "term", "weight", rest.alias("rest"))
+
+
+def candidate_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``(sig_a, sig_b)`` that may reach the threshold; every pair that does is among them."""
+    pre = _prefixes(vectors, threshold)
+    a, b = pre.alias("a"), pre.alias("b")
+    most = F.col("a.weight") * F.col("b.weight") + F.col("a.rest") * F.col("b.rest")
+    return (
+        a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.sig") < F.col("b.sig"))
+               & (most >= F.lit(threshold - _PREFIX_SLACK)))
+        .select(F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")).distinct()
+    )
 
 
 def similar_signatures(weights: DataFrame, sigs: DataFrame, threshold: float = 0.8,
@@ -80,12 +98,7 @@ def similar_signatures(weights: DataFrame, sigs: DataFrame, threshold: float = 0
     """``(sig_a, sig_b, cosine)`` with ``sig_a < sig_b`` and rounded cosine >= threshold."""
     vectors = (weights.join(sigs, key).filter(F.col(key) == F.col("sig"))
                .select("sig", "term", "weight", "df"))
-    pre = _prefixes(vectors, threshold)
-    a, b = pre.alias("a"), pre.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.sig") < F.col("b.sig")))
-        .select(F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")).distinct()
-    )
+    candidates = candidate_pairs(vectors, threshold)
     va = vectors.select(F.col("sig").alias("sig_a"), "term", F.col("weight").alias("wa"))
     vb = vectors.select(F.col("sig").alias("sig_b"), "term", F.col("weight").alias("wb"))
     dots = (

@@ -108,9 +108,9 @@ def quarantine_rejects(landed: Landed, table: AppendTable | None) -> dict:
     return report
 
 
-def with_store_seq(batch: DataFrame, store: DataFrame) -> DataFrame:
-    """Give batch rows ``seq`` values after every stored row, in arrival order."""
-    return append_with_ids(store, batch, responses.arrival_order(), "seq")
+def with_store_seq(batch: DataFrame, top: int | None) -> DataFrame:
+    """Give batch rows ``seq`` values after ``top``, the store's highest, in arrival order."""
+    return append_with_ids(top, batch, responses.arrival_order(), "seq")
 
 
 def snapshot_batch(landed: Landed) -> DataFrame:
@@ -133,7 +133,8 @@ def load_keyed_store(landed: Landed, store: PeriodTable, mode: str = "replace",
     rewritten; all of them are committed by one write.
     """
     report = LoadReport(rejected=quarantine_rejects(landed, quarantine))
-    batch = with_store_seq(snapshot_batch(landed), store.read().select("seq")).select(*SNAPSHOT_COLUMNS)
+    top = store.highest("seq")
+    batch = with_store_seq(snapshot_batch(landed), top).select(*SNAPSHOT_COLUMNS)
     periods = store.periods_of(batch)
     current = store.read_periods(periods)
     if mode == "replace":
@@ -146,7 +147,7 @@ def load_keyed_store(landed: Landed, store: PeriodTable, mode: str = "replace",
     else:
         raise ValueError(f"unknown mode {mode!r}")
     if periods:
-        store.replace_periods(merged)
+        store.replace_periods(merged, highest=top)
     report.total = store.read().count()
     log.info("store %s: loaded %d, total %d", store.root, report.loaded, report.total)
     return report
@@ -236,11 +237,14 @@ def _land(spark: SparkSession, data_dir: str, clock: str = "fetch_hour",
 
 
 def flatten_response_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed item of the landed responses, fields as sent."""
+    """One row per listed item of the landed responses, fields as sent.
+
+    Malformed bodies are counted on the way, in the metric ``malformed_bodies`` that the
+    query reports to its listeners and the event log as ``landed_responses``.
+    """
     parsed = responses.parse_responses(read_responses(spark, table_path(data_dir, "search_responses")))
-    bad = parsed.filter((F.col("status") == 200) & ~F.col("body_ok")).count()
-    log.info("malformed bodies: %d", bad)
-    return responses.flatten_items(parsed).drop("status", "raw")
+    bad = F.count_if((F.col("status") == 200) & ~F.col("body_ok")).alias("malformed_bodies")
+    return responses.flatten_items(parsed.observe("landed_responses", bad)).drop("status", "raw")
 
 
 def quarantine_rejected_items(spark: SparkSession, data_dir: str) -> DataFrame:

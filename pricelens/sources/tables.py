@@ -285,7 +285,8 @@ class PeriodTable(_Numbered):
         return latest
 
     def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField("_emptied", T.BooleanType(), True)])
+        return T.StructType(self.schema.fields + [
+            T.StructField("_emptied", T.BooleanType(), True), T.StructField("_highest", T.LongType(), True)])
 
     def _read(self, periods: Sequence[str] | None) -> DataFrame:
         paths = self._period_paths()
@@ -293,7 +294,7 @@ class PeriodTable(_Numbered):
         parts = []
         if wanted:
             stored = self.spark.read.schema(self._stored_schema()).parquet(*wanted.values())
-            parts.append(stored.filter(F.col("_emptied").isNull()).drop("_emptied"))
+            parts.append(stored.filter(F.col("_emptied").isNull()).drop("_emptied", "_highest"))
         if self.seed is not None:
             seed = self.spark.read.schema(self.schema).parquet(self.seed)
             if paths:
@@ -311,6 +312,20 @@ class PeriodTable(_Numbered):
     def read(self) -> DataFrame:
         return self._read(None)
 
+    def highest(self, column: str) -> int | None:
+        """The largest ``column`` value ever stored, for a column whose values only grow.
+
+        Every write carries the highest value before it, so only the newest is read.
+        """
+        for path in reversed(self._committed().values()):
+            written = self.spark.read.schema(self._stored_schema()).parquet(path)
+            top = written.agg(F.greatest(F.max(column), F.max("_highest"))).first()[0]
+            if top is not None:
+                return top
+        if self.seed is not None:
+            return self.spark.read.schema(self.schema).parquet(self.seed).agg(F.max(column)).first()[0]
+        return None
+
     def holds_any(self, periods: Sequence[str]) -> bool:
         """Whether any of ``periods`` may already hold rows (known from the file listing)."""
         return self.seed is not None or bool(set(periods) & set(self._period_paths()))
@@ -322,12 +337,12 @@ class PeriodTable(_Numbered):
         """The distinct periods of ``df`` (bounded by the time span a batch covers)."""
         return [r[0] for r in df.select(self.period_of().alias("period")).distinct().collect()]
 
-    def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None) -> int:
+    def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None, highest: int | None = None) -> int:
         """Write ``df`` as the full new content of the periods it holds.
 
         With ``periods``, every listed period is written even when ``df`` has
         no rows for it (each gets one marker row that readers skip), so a
-        period can be emptied.
+        period can be emptied.  ``highest`` is what :meth:`highest` gave before.
         """
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
             "period", self.period_of()).withColumn("_emptied", F.lit(None).cast("boolean"))
@@ -336,6 +351,7 @@ class PeriodTable(_Numbered):
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
                 "period", F.lit(True).alias("_emptied"))
             out = out.unionByName(markers)
+        out = out.withColumn("_highest", F.lit(highest).cast("bigint"))
         obs = Observation()
         # Rebalance by period: adaptive execution packs small periods into one
         # task and splits a large one by the advisory partition size.

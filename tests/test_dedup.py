@@ -36,6 +36,17 @@ def test_transitive_clusters(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
 
 
+def test_titles_that_share_common_words_are_no_candidates(spark):
+    # Made-up titles: thirty common words and one of their own, which keeps their cosine at 0.73.
+    common = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(i, f"{common} own{i}") for i in range(20)] + [(20, f"{common} own1 own1")],
+                                 "product_id bigint, title string")
+    weights = titles.title_tfidf(docs).withColumnRenamed("product_id", "sig")
+    pairs = {(r.sig_a, r.sig_b) for r in titles.candidate_pairs(weights, 0.8).collect()}
+    assert pairs == {(1, 20)}
+    assert {(r.product_a, r.product_b) for r in titles.similar_pairs(docs).collect()} == {(1, 20)}
+
+
 def test_identical_titles_pair_with_cosine_one(spark):
     # Made-up listings: three copies of one title and one unrelated title.
     docs = spark.createDataFrame(

@@ -51,3 +51,17 @@ def test_period_table_can_empty_a_period(spark):
     t.replace_periods(frame(spark, [("1_2026-06-01_00", 1), ("2_2026-06-01_01", 2)]))
     t.replace_periods(frame(spark, []), periods=["2026-06-01_00"])
     assert [r.id for r in t.read().collect()] == ["2_2026-06-01_01"]
+
+
+def test_highest_value_comes_from_the_newest_write(spark):
+    def period():
+        return F.substring(F.col("id"), 3, 13)
+
+    t = Workspace(spark).by_period("h", frame(spark, []).schema, period)
+    assert t.highest("v") is None
+    t.replace_periods(frame(spark, [("1_2026-06-01_00", 9)]))
+    t.replace_periods(frame(spark, [("2_2026-06-01_01", 2)]), highest=t.highest("v"))
+    assert t.highest("v") == 9
+    t.replace_periods(frame(spark, [("3_2026-06-01_02", 10)]), highest=9)
+    assert t.highest("v") == 10
+    assert t.read().columns == ["id", "v"]
