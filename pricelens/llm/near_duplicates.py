@@ -154,12 +154,13 @@ def _comparer(percent: int):
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per document: ``doc_id``, ``row_key``, ``n_shingles``, ``component_id``, ``n_links`` and ``group``.
 
     Two documents link when their shingles of ``words`` words have a Jaccard
     similarity of ``percent`` or more; words are separated by white space and A to Z
     count as lower case.  A text with fewer words is one shingle.  ``component_id`` is the
     lowest id that links lead to, ``n_links`` the number of documents linked directly.
+    ``group`` tells groups apart even where ids repeat; it is null for texts without words.
     Texts without words, and null texts, link with nothing.  Repeated rows are linked
     copies.  Null ids take part and are never the lowest.  Other columns are ignored.
     """
@@ -218,28 +219,30 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
         F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("copies"))
     linked = firsts.join(labels.withColumnRenamed("node", "class"), "class").join(counts, "class")
     lowest = linked.groupBy("label").agg(F.min("lowest").alias("component_id"))
-    found = firsts.join(linked.join(lowest, "label").select("class", "component_id", "links"), "class", "left").select(
-        "class", F.coalesce("component_id", "lowest").alias("component_id"),
+    found = firsts.join(linked.join(lowest, "label").select("class", "label", "component_id", "links"), "class", "left").select(
+        "class", F.coalesce("label", "class").alias("group"), F.coalesce("component_id", "lowest").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return sketches.join(found, "class", "left").select(
         "doc_id", "row_key", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(F.col("n") > 0, F.col("group")).alias("group"))
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
              text_column: str = "text") -> DataFrame:
     """The document of lowest id of each group of near duplicates; columns stay as they are.
 
-    Rows that repeat both id and text are kept once.  Documents with a null id are
-    only dropped if they are near duplicates of one that has an id.
+    Among equal ids the lower hash of id and text decides; null ids come last.  Texts
+    without words are all kept, but rows that repeat both id and text only once.
     """
     grouped = group_near_duplicates(docs, words, percent, id_column, text_column)
-    kept = grouped.filter(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("row_key").alias("_key")).distinct()
+    alone = F.when(F.col("group").isNull(), F.col("row_key")).alias("alone")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = grouped.groupBy("group", alone).agg(first.alias("first")).select(F.col("first.row_key").alias("_key"))
     return (docs.withColumn("_key", row_key(id_column, text_column)).join(kept, "_key")
             .dropDuplicates(["_key"]).select(*docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with at least 85% of their four-word shingles in common."""
-    return group_near_duplicates(documents(spark, data_dir, "doc_id", "text"), words=4, percent=85).drop("row_key")
+    return group_near_duplicates(documents(spark, data_dir, "doc_id", "text"), words=4, percent=85).drop("row_key", "group")

@@ -83,6 +83,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert ids.count(5) == 1 and 6 not in ids and None in ids and {0, 1, 2, 7, 8} <= set(ids)
 
 
+def test_one_of_each_group_stays_though_ids_repeat(spark):
+    near, other = prose(11), prose(12)
+    rows = [(7, near), (7, near + " more"), (8, near), (None, near), (7, other), (None, prose(13)), (None, prose(13) + " x")]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r.doc_id for r in kept if r.text.startswith(near)] == [7]
+    assert [r.doc_id for r in kept if r.text == other] == [7]
+    assert len(kept) == 3
+
+
 def test_targets_share_what_small_sources_leave(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 500)], "source string, source_size bigint")
     targets = {r.source: r.target for r in mixing.source_targets(sources).collect()}
