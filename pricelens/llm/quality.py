@@ -7,20 +7,23 @@ of a host carry are its boilerplate; a document that is mostly boilerplate is
 rejected, and the others lose those lines.
 
 Copies of one document also share their lines, which says nothing about the
-host.  They have nearly the same length, while the documents around real
-boilerplate differ in length, so a line only counts as boilerplate if the
-lengths of its documents spread.  Removing copies is left to deduplication.
+host, so exact and near copies together count as one document.  They are told by
+a sample of their word shingles: copies share most of it, while documents around
+real boilerplate have a good part for themselves.  Removing copies is left to
+deduplication.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import SPACES, documents, per_text, row_key, stored
+from pricelens.llm.near_duplicates import Shingler
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -29,13 +32,15 @@ MAX_REPEATED_PERCENT = 50
 #: A line may stand in this many documents of a host, plus this share of them.
 LINE_DOCUMENTS = 5
 LINE_SHARE = 0.01
-#: Least standard deviation of ln(words) among the documents that share boilerplate.
-LENGTH_SPREAD = 0.15
+#: Words of a shingle, and shingles sampled from each document: those of lowest hash.
+SHINGLE_WORDS, SAMPLED = 3, 32
+#: A document with this share of its shingles for itself is no copy.
+OWN_SHARE = 1 / 3
 #: Share of its words that a document has to keep once boilerplate is removed.
 MIN_KEPT_SHARE = 0.5
 
 _RESULT = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-           "lines array<bigint>, line_words array<bigint>")
+           "lines array<bigint>, line_words array<bigint>, sample array<bigint>")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -58,7 +63,7 @@ def line_hash(words: list[bytes]) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
-def text_figures(text: str | None) -> tuple:
+def text_figures(text: str | None, shingles: Shingler) -> tuple:
     raw = (text or "").encode()
     words = raw.split()
     bare = raw.translate(None, SPACES)
@@ -71,7 +76,29 @@ def text_figures(text: str | None) -> tuple:
             seen.add(line)
             lines[line_hash(own)] += len(own)
     return (len(words), len(bare.decode()), len(raw) - len(raw.translate(None, SYMBOLS)), repeats,
-            repeated_words(words), list(lines), list(lines.values()))
+            repeated_words(words), list(lines), list(lines.values()), shingles(text)[:SAMPLED].tolist())
+
+
+def _reader() -> Callable[[str | None], tuple]:
+    shingles = Shingler(SHINGLE_WORDS)
+    return lambda text: text_figures(text, shingles)
+
+
+def distinct_shares(figures: DataFrame) -> DataFrame:
+    """``row``, ``host`` and ``share``: what each document adds to its host's number of distinct documents.
+
+    A document counts as one over the number of documents that have its shingles
+    too, read where OWN_SHARE of its sample is shared by no more.  So a group of
+    copies adds up to about one, however large it is.
+    """
+    sample = figures.select("row", "host", F.explode("sample").alias("shingle")).select(
+        "row", "host", F.xxhash64("host", F.col("host").isNull(), "shingle").alias("key"))
+    shared = sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    sharers = F.sort_array(F.collect_list(F.coalesce("n", F.lit(1))))
+    return (
+        sample.join(shared, "key", "left").groupBy("row").agg(F.first("host").alias("host"), sharers.alias("n"))
+        .select("row", "host", (1 / F.element_at("n", F.ceil(OWN_SHARE * F.size("n")).cast("int"))).alias("share"))
+    )
 
 
 def assess(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -85,18 +112,19 @@ def assess(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     figures = docs.select(
         F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"),
         row_key(id_column, host_column, text_column).alias("row_key"),
-        per_text(lambda: text_figures, f"struct<{_RESULT}>", text_column).alias("f"),
+        per_text(_reader, f"struct<{_RESULT}>", text_column).alias("f"),
     ).select("doc_id", "host", "row_key", "f.*").withColumn("row", F.monotonically_increasing_id())
     figures = stored(figures, "quality-figures")
 
+    shares = stored(distinct_shares(figures), "quality-shares")
+
     host = F.struct("host").alias("host")  # a struct with a null in it joins like any other value
-    hosts = figures.groupBy(host).agg(F.count(F.lit(1)).alias("host_documents"))
-    lines = figures.select("row", host, F.log("n_words").alias("length"),
-                           F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+    hosts = shares.groupBy(host).agg(F.sum("share").alias("host_documents"))
+    lines = figures.select("row", host, F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     boilerplate = (
-        lines.groupBy("host", F.col("l.lines").alias("line"))
-        .agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("length").alias("spread"))
-        .filter((F.col("n") > LINE_DOCUMENTS) & (F.col("spread") >= LENGTH_SPREAD))
+        lines.join(shares.select("row", "share"), "row")
+        .groupBy("host", F.col("l.lines").alias("line")).agg(F.sum("share").alias("n"))
+        .filter(F.col("n") > LINE_DOCUMENTS)
         .join(hosts, "host")
         .filter(F.col("n") > LINE_DOCUMENTS + LINE_SHARE * F.col("host_documents"))
         .select("host", "line")
@@ -109,7 +137,7 @@ def assess(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        figures.drop("lines", "line_words").join(removed, "row", "left")
+        figures.drop("lines", "line_words", "sample").join(removed, "row", "left")
         .withColumn("kept_words", F.col("n_words") - F.coalesce("lost", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("kept_words") >= MIN_KEPT_SHARE * F.col("n_words")))

@@ -11,12 +11,13 @@ from tests.llm.conftest import prose
 
 
 def test_text_figures():
+    shingles = near_duplicates.Shingler(3)
     text = "a b c\nd #$ \na b c\n\n \n a b c\nlast é"
-    words, chars, symbols, repeated_lines, repeated_words, *_ = quality.text_figures(text)
+    words, chars, symbols, repeated_lines, repeated_words, *_ = quality.text_figures(text, shingles)
     assert (words, chars, symbols, repeated_lines) == (13, 17, 2, 1)
     assert repeated_words == 9
     assert quality.repeated_words(b"a a a a b".split()) == 4
-    assert quality.text_figures(None)[:5] == (0, 0, 0, 0, 0)
+    assert quality.text_figures(None, shingles)[:5] == (0, 0, 0, 0, 0)
 
 
 def test_boilerplate_goes_and_copies_stay(spark):
@@ -34,6 +35,21 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert set(kept) == {i for i, v in verdicts.items() if v.kept}
 
 
+def test_copies_neither_make_boilerplate_nor_hide_it(spark):
+    footer = "read more stories like this one in our archive"
+    page, excerpt = "\n".join(prose(i, 40) for i in range(6)), "\n".join(prose(i, 40) for i in range(3))
+    rows = [("copied", page)] * 30 + [("copied", excerpt)] * 30
+    rows += [("varied", prose(100 + i, 60 + 10 * i) + "\n" + footer) for i in range(30)]
+    rows += [("varied", prose(100, 60) + "\n" + footer)] * 600
+    rows += [("edited", prose(200 + i, 60 + 10 * i) + "\n" + footer) for i in range(30)]
+    rows += [("edited", f"{prose(200, 60)} edit{i}\n{prose(300, 60)}\n{footer}") for i in range(600)]
+    rows += [("even", prose(400 + i, 100) + "\n" + footer) for i in range(30)]
+    docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(rows)],
+                                 "doc_id bigint, text string, source string")
+    kept = {r.doc_id: r.text for r in quality.keep_good(docs).collect()}
+    assert kept == {i: text.removesuffix("\n" + footer) for i, (_, text) in enumerate(rows)}
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs):
     verdicts = quality.assess(odd_docs)
     assert verdicts.count() == odd_docs.count() and quality.assess(no_docs).count() == 0
