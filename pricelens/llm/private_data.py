@@ -5,6 +5,7 @@ at-signs, plus signs, digits, URL schemes and words that announce an account.
 Around each anchor a local parser expands to the widest stretch the kind can
 fill, and reads and validates the exact spans there.  A span never reaches
 beyond its stretch, so this finds what a scan of the whole text would find.
+Account numbers may stand anywhere after the first word that announces one.
 
 Kinds: ``email``, ``ip`` (four parts up to 255), ``card`` (14 to 19 digits with
 a valid Luhn checksum), ``phone`` (a plus sign and 10 to 15 digits), ``iban`` (a
@@ -59,6 +60,24 @@ def _iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+#: Characters of an account number in each country, and the countries.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Groups of four with or without spaces, as long as the country asks; other countries may use any length."""
+    known = [f"(?:{'|'.join(names.split())})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+             + f" ?[A-Z0-9]{{{length % 4}}}" * (length % 4 > 0) for length, names in IBAN_LENGTHS.items()]
+    listed = "|".join(" ".join(IBAN_LENGTHS.values()).split())
+    other = f"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})\b"
+
+
 class Parser:
     """Expands an anchor over ``allowed`` characters and keeps the valid matches in that stretch."""
 
@@ -85,6 +104,19 @@ class Parser:
         return end, [(self.kind, m.start(), m.end()) for m in found if self.valid(m.group())]
 
 
+class AccountParser(Parser):
+    """Reads all account numbers from the first cue to the end of the text, whatever stands between."""
+
+    def spans(self, text: str, at: int, floor: int) -> tuple[int, list[Span]]:
+        found = []
+        while m := self.pattern.search(text, at):
+            valid = self.valid(m.group())
+            if valid:
+                found.append((self.kind, m.start(), m.end()))
+            at = m.end() if valid else m.start() + 1
+        return len(text), found
+
+
 class AddressParser(Parser):
     """Reads the domain after an at-sign, then expands to the left over the name.
 
@@ -103,7 +135,7 @@ EMAIL = AddressParser("email", _ALNUM + "._%+-", r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-
 IP = Parser("ip", _DIGITS + ".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _small_parts)
 CARD = Parser("card", _DIGITS + " -", r"[0-9](?:[ -]?[0-9])+", _card)
 PHONE = Parser("phone", _DIGITS + "+ ().-", r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 10 <= len(_digits(t)) <= 15)
-IBAN = Parser("iban", _ALNUM + " :", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban)
+IBAN = AccountParser("iban", _ALNUM + " ", _iban_pattern(), _iban)
 LOGIN = Parser("login", _ALNUM + "._~%!$&'*+,;=:@/-", r"(?<=://)[^\s:/@]+:[^\s:/@]+(?=@)")
 
 #: What each anchor may be part of.  Account cues stand before the account number.

@@ -65,6 +65,16 @@ def test_accounts_and_logins():
     assert ("login", 6, 13) in find("ftp://ann:pwd@files.example.org/x")
 
 
+@pytest.mark.parametrize(("before", "number", "after"), [
+    ("IBAN-Nr.: ", "DE89 3704 0044 0532 0130 00", "."), ("Account No. ", "DE89370400440532013000", ""),
+    ("IBAN:\n", "DE89 3704 0044 0532 0130 00", "\n"), ("IBAN: ", "AT61 1904 3002 3457 3201", " BIC: X"),
+    ("IBAN (Spain) - ", "ES91 2100 0418 4502 0005 1332", " EUR"), ("Konto: XX12 ABCD ", "BE68 5390 0754 7034", " VAT"),
+    ("IBAN ", "NO93 8601 1117 947", " NOK")])
+def test_accounts_after_punctuation_and_before_words(before, number, after):
+    spans = private_data.finder()(before + number + after)
+    assert [s for s in spans if s[0] == "iban"] == [("iban", len(before), len(before + number))]
+
+
 def test_masking():
     find = private_data.finder()
     text = "Write to ann@example.org or +1 (017) 555-7713."
