@@ -104,6 +104,20 @@ def test_network_learns_random_tokens():
     assert credentials.train(codes[:5], truth[:5]) is None
 
 
+def test_secrets_late_in_a_candidate_are_read():
+    class Finder:
+        threshold = 0.5
+
+        def probabilities(self, codes):
+            inside = slice(credentials.BEFORE, credentials.BEFORE + credentials.INSIDE)
+            return np.array([float(b"Xy7" * 6 in row[inside].tobytes()) for row in codes])
+
+    scan = credentials.scanner(Finder())
+    for lead in range(0, 200, 7):
+        text = "see plain-words-of-page-1 and " + "a/" * lead + "Xy7" * 6 + " or other-words-of-page-2"
+        assert scan(text)[-1] == f"likely:30:{48 + 2 * lead}"
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert credentials.learn(no_docs) is None
     for scan in (private_data.scan_texts, lambda d: credentials.scan_texts(d, credentials.learn(d))):
