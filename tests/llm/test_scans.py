@@ -104,6 +104,15 @@ def test_network_learns_random_tokens():
     assert credentials.train(codes[:5], truth[:5]) is None
 
 
+def test_threshold_keeps_the_asked_recall():
+    rng = random.Random(2)
+    plain, random_token = "part-item-file-page-part-1", "0123456789abcdefghijklmnopqrstuvwxyz"
+    rows = [("".join(rng.choices(random_token, k=26)), True) for _ in range(360)] + [(plain, True)] * 40 + [(plain, False)] * 400
+    codes, truth = np.stack([credentials.window(t, 0, len(t)) for t, _ in rows]), np.array([s for _, s in rows])
+    network = credentials.train(codes, truth)
+    assert (network.probabilities(codes) >= network.threshold)[truth].mean() >= 0.99
+
+
 def test_secrets_late_in_a_candidate_are_read():
     class Finder:
         threshold = 0.5
