@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.common import documents, per_text
 
-#: Labelled documents per language to learn from, characters of each, and letters of distinct words kept.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, REFERENCE_LETTERS = 300, 4000, 60_000
+#: Labelled documents per language to learn from, and letters of distinct words kept.
+SAMPLE_DOCUMENTS, REFERENCE_LETTERS = 300, 60_000
 #: Words whose phrases a task remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -94,7 +94,7 @@ class LanguageModel(dict):
 
     def __init__(self, references: dict[str, list[str]]):
         super().__init__()
-        self.names = sorted(references)
+        self.names = sorted(name for name, words in references.items() if words)
         self.automata = [SuffixAutomaton(f"{w} " for w in references[name]) for name in self.names]
         self.weights = [math.log2(2 + sum(map(len, references[name]))) for name in self.names]
 
@@ -118,26 +118,29 @@ class LanguageModel(dict):
 def learn(labelled: DataFrame) -> dict[str, list[str]]:
     """Reference words per language from ``(doc_id, text, lang)`` rows.
 
-    Takes the SAMPLE_DOCUMENTS documents of lowest id hash per language and up to
-    REFERENCE_LETTERS letters of their distinct words, so what reaches Spark's driver is
-    bounded for each language.
+    Takes the SAMPLE_DOCUMENTS documents of lowest id hash per language among those with a
+    letter, and of all their words those that most of them have, up to REFERENCE_LETTERS
+    letters, so what reaches Spark's driver is bounded for each language.  A label whose
+    documents have no letters is no language to tell from others and is left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     sample = (
-        labelled.filter("lang is not null and text is not null")
-        .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        labelled.filter("lang is not null").filter(F.col("text").rlike(r"\p{L}")).select("lang", "doc_id", "text")
         .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE_DOCUMENTS)
-        .select("lang", "n", "text")
     )
-    found: dict[str, dict[str, None]] = {}
-    room: dict[str, int] = {}
-    for row in sorted(sample.collect(), key=lambda r: (r.lang, r.n)):
-        own = found.setdefault(row.lang, {})
-        for word in words_of(row.text):
-            if word not in own and room.setdefault(row.lang, REFERENCE_LETTERS) > 0:
-                own[word] = None
-                room[row.lang] -= len(word)
-    return {lang: list(words) for lang, words in found.items()}
+    words = per_text(lambda: lambda text: list(set(words_of(text))), "array<string>", "text")
+    common = Window.partitionBy("lang").orderBy(F.desc("documents"), F.xxhash64("word"), "word")
+    before = F.sum(F.length("word")).over(common.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = (
+        sample.select("lang", F.explode(words).alias("word"))
+        .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("documents"))
+        .select("lang", "word", F.row_number().over(common).alias("n"), F.coalesce(before, F.lit(0)).alias("before"))
+        .filter(F.col("before") < REFERENCE_LETTERS)
+    )
+    found: dict[str, list[str]] = {}
+    for row in sorted(chosen.collect(), key=lambda r: (r.lang, r.n)):
+        found.setdefault(row.lang, []).append(row.word)
+    return found
 
 
 def language_of(references: dict[str, list[str]], text_column: str = "text") -> Column:

@@ -160,3 +160,13 @@ def test_languages_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     odd = [r.l for r in odd_docs.select(language.language_of(references).alias("l")).collect()]
     assert [x.lang for x in odd[:3]] == ["und"] * 3 and odd[3].lang in references
     assert language.learn(no_docs) == {}
+
+
+def test_labels_without_letters_and_words_late_in_a_text(spark):
+    rows = [(i, "1 2 3 | " * 600 + f"the house and the garden {i}", "en") for i in range(5)]
+    rows += [(10 + i, f"das Haus und der Garten {i}", "de") for i in range(5)] + [(20 + i, f"{i} | 17 | 4.5", "zxx") for i in range(5)]
+    references = language.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert {lang: set(words) for lang, words in references.items()} == {
+        "en": {"the", "house", "and", "garden"}, "de": {"das", "haus", "und", "der", "garten"}}
+    model = language.LanguageModel(references | {"und": []})
+    assert model.predict("the garden")[0] == "en" and model.predict("der Garten")[0] == "de"
