@@ -7,40 +7,33 @@ of a host carry are its boilerplate; a document that is mostly boilerplate is
 rejected, and the others lose those lines.
 
 Copies of one document also share their lines, which says nothing about the
-host, so exact and near copies together count as one document.  They are told by
-a sample of their word shingles: copies share most of it, while documents around
-real boilerplate have a good part for themselves.  Removing copies is left to
-deduplication.
+host.  So equal texts count once, and near copies count once wherever it matters:
+documents that would be rejected for their lines are first grouped by near-duplicate
+detection, and their lines counted anew.  Removing copies is left to deduplication.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import SPACES, documents, per_text, row_key, stored
-from pricelens.llm.near_duplicates import Shingler
+from pricelens.llm.near_duplicates import FEW_KEYS, group_near_duplicates
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: A line may stand in this many documents of a host, plus this share of them.
-LINE_DOCUMENTS = 5
-LINE_SHARE = 0.01
-#: Words of a shingle, and shingles sampled from each document: those of lowest hash.
-SHINGLE_WORDS, SAMPLED = 3, 32
-#: A document with this share of its shingles for itself is no copy.
-OWN_SHARE = 1 / 3
-#: Share of its words that a document has to keep once boilerplate is removed.
-MIN_KEPT_SHARE = 0.5
+#: A line may stand in this many documents of a host, plus this percentage of its distinct texts.
+LINE_DOCUMENTS, LINE_PERCENT = 5, 1
+#: Percentage of its words that a document has to keep once boilerplate is removed.
+MIN_KEPT_PERCENT = 50
 
 _RESULT = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-           "lines array<bigint>, line_words array<bigint>, sample array<bigint>")
+           "lines array<struct<line: bigint, words: bigint>>")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -63,7 +56,7 @@ def line_hash(words: list[bytes]) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
-def text_figures(text: str | None, shingles: Shingler) -> tuple:
+def text_figures(text: str | None) -> tuple:
     raw = (text or "").encode()
     words = raw.split()
     bare = raw.translate(None, SPACES)
@@ -76,72 +69,63 @@ def text_figures(text: str | None, shingles: Shingler) -> tuple:
             seen.add(line)
             lines[line_hash(own)] += len(own)
     return (len(words), len(bare.decode()), len(raw) - len(raw.translate(None, SYMBOLS)), repeats,
-            repeated_words(words), list(lines), list(lines.values()), shingles(text)[:SAMPLED].tolist())
+            repeated_words(words), [{"line": h, "words": n} for h, n in lines.items()])
 
 
-def _reader() -> Callable[[str | None], tuple]:
-    shingles = Shingler(SHINGLE_WORDS)
-    return lambda text: text_figures(text, shingles)
+def line_counts(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(key, line, words)`` of the boilerplate in each text of ``texts``, the distinct texts of each host.
 
-
-def distinct_shares(figures: DataFrame) -> DataFrame:
-    """``row``, ``host`` and ``share``: what each document adds to its host's number of distinct documents.
-
-    A document counts as one over the number of documents that have its shingles
-    too, read where OWN_SHARE of its sample is shared by no more.  So a group of
-    copies adds up to about one, however large it is.
+    ``docs`` has ``key`` and ``text`` of all of them.
     """
-    sample = figures.select("row", "host", F.explode("sample").alias("shingle")).select(
-        "row", "host", F.xxhash64("host", F.col("host").isNull(), "shingle").alias("key"))
-    shared = sample.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    sharers = F.sort_array(F.collect_list(F.coalesce("n", F.lit(1))))
+    limits = texts.groupBy("host").agg((100 * LINE_DOCUMENTS + LINE_PERCENT * F.count(F.lit(1))).alias("limit"))
+    lines = texts.select("key", "n_words", "host", F.inline("lines"))
+    frequent = (
+        lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") > LINE_DOCUMENTS)
+        .join(limits, "host").filter("100 * documents > limit")
+    )
+    found = stored(lines.join(frequent, ["host", "line"]), "frequent-lines")
+
+    depleted = found.groupBy("key").agg(F.sum("words").alias("lost"), F.first("n_words").alias("n_words")).filter(
+        100 * (F.col("n_words") - F.col("lost")) < MIN_KEPT_PERCENT * F.col("n_words")).select("key")
+    depleted = stored(depleted, "depleted-texts")
+    if not (size := depleted.count()):
+        return found.select("key", "line", "words")
+    few = size <= FEW_KEYS
+    suspects = stored(docs.join(F.broadcast(depleted) if few else depleted, "key").dropDuplicates(["key"]), "depleted-documents")
+    copies = group_near_duplicates(suspects, id_column="key").select(F.col("doc_id").alias("key"), "group")
+    repeated = found.join(copies, "key").groupBy("host", "line").agg(
+        (F.count(F.lit(1)) - F.count_distinct("group")).alias("repeated"))
     return (
-        sample.join(shared, "key", "left").groupBy("row").agg(F.first("host").alias("host"), sharers.alias("n"))
-        .select("row", "host", (1 / F.element_at("n", F.ceil(OWN_SHARE * F.size("n")).cast("int"))).alias("share"))
+        found.join(repeated, ["host", "line"], "left")
+        .filter(100 * (F.col("documents") - F.coalesce("repeated", F.lit(0))) > F.col("limit")).select("key", "line", "words")
     )
 
 
 def assess(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
            host_column: str = "source") -> DataFrame:
-    """One row per document: id, host, ``row_key``, the text figures, ``base_failed``,
+    """One row per document: id, host, ``key`` (of host and text), the text figures, ``base_failed``,
     ``boilerplate`` (hashes of its lines to remove), ``kept_words`` and ``kept``.
 
     Null texts count as empty and fail.  Documents without a host form one
     host.  Repeated rows are judged alike.  Other columns are ignored.
     """
-    figures = docs.select(
-        F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"),
-        row_key(id_column, host_column, text_column).alias("row_key"),
-        per_text(_reader, f"struct<{_RESULT}>", text_column).alias("f"),
-    ).select("doc_id", "host", "row_key", "f.*").withColumn("row", F.monotonically_increasing_id())
-    figures = stored(figures, "quality-figures")
-
-    shares = stored(distinct_shares(figures), "quality-shares")
-
-    host = F.struct("host").alias("host")  # a struct with a null in it joins like any other value
-    hosts = shares.groupBy(host).agg(F.sum("share").alias("host_documents"))
-    lines = figures.select("row", host, F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-    boilerplate = (
-        lines.join(shares.select("row", "share"), "row")
-        .groupBy("host", F.col("l.lines").alias("line")).agg(F.sum("share").alias("n"))
-        .filter(F.col("n") > LINE_DOCUMENTS)
-        .join(hosts, "host")
-        .filter(F.col("n") > LINE_DOCUMENTS + LINE_SHARE * F.col("host_documents"))
-        .select("host", "line")
-    )
-    removed = (
-        lines.select("row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-        .join(boilerplate, ["host", "line"])
-        .groupBy("row").agg(F.sum("words").alias("lost"), F.collect_list("line").alias("boilerplate"))
-    )
+    key = row_key(host_column, text_column).alias("key")
+    figures = stored(docs.select(
+        F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"), key,
+        per_text(lambda: text_figures, f"struct<{_RESULT}>", text_column).alias("f"),
+    ).select("doc_id", "host", "key", "f.*"), "quality-figures")
+    # A struct with a null in it joins like any other value.
+    texts = figures.filter("n_words > 0").select("key", "n_words", F.struct("host").alias("host"), "lines").dropDuplicates(["key"])
+    removed = line_counts(texts, docs.select(key, F.col(text_column).alias("text"))).groupBy("key").agg(
+        F.sum("words").alias("lost"), F.collect_list("line").alias("boilerplate"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        figures.drop("lines", "line_words", "sample").join(removed, "row", "left")
+        figures.drop("lines").join(removed, "key", "left")
         .withColumn("kept_words", F.col("n_words") - F.coalesce("lost", F.lit(0)))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("kept_words") >= MIN_KEPT_SHARE * F.col("n_words")))
-        .drop("row", "lost")
+        .withColumn("kept", ~failed & (100 * F.col("kept_words") >= MIN_KEPT_PERCENT * F.col("n_words")))
+        .drop("lost")
     )
 
 
@@ -160,13 +144,14 @@ def keep_good(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     verdicts = (
         assess(docs, id_column, text_column, host_column)
         .filter(~F.col("kept") | F.col("boilerplate").isNotNull())
-        .groupBy(F.col("row_key").alias("_key"))
-        .agg(F.first("kept").alias("_kept"), F.first("boilerplate").alias("_lines"))
+        .groupBy("key").agg(F.first("kept").alias("kept"), F.first("boilerplate").alias("boilerplate"))
     )
-    judged = docs.withColumn("_key", row_key(id_column, host_column, text_column)).join(verdicts, "_key", "left")
-    judged = judged.filter(F.coalesce("_kept", F.lit(True)))
-    changed = per_text(lambda: without_lines, "string", F.when(F.col("_lines").isNotNull(), F.col(text_column)), "_lines")
-    return judged.withColumn(text_column, F.coalesce(changed, F.col(text_column))).select(*docs.columns)
+    # The document travels as one struct, so its columns can't clash with those of the verdict.
+    judged = docs.select(F.struct(*docs.columns).alias("document"), row_key(host_column, text_column).alias("key")).join(
+        verdicts, "key", "left").filter(F.coalesce("kept", F.lit(True)))
+    text = F.col("document")[text_column]
+    shorter = per_text(lambda: without_lines, "string", F.when(F.col("boilerplate").isNotNull(), text), "boilerplate")
+    return judged.select(*[(F.coalesce(shorter, text) if c == text_column else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Quality rules, near duplicates, mixing and languages on small documents."""
 
 import os
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -11,13 +12,12 @@ from tests.llm.conftest import prose
 
 
 def test_text_figures():
-    shingles = near_duplicates.Shingler(3)
     text = "a b c\nd #$ \na b c\n\n \n a b c\nlast é"
-    words, chars, symbols, repeated_lines, repeated_words, *_ = quality.text_figures(text, shingles)
+    words, chars, symbols, repeated_lines, repeated_words, *_ = quality.text_figures(text)
     assert (words, chars, symbols, repeated_lines) == (13, 17, 2, 1)
     assert repeated_words == 9
     assert quality.repeated_words(b"a a a a b".split()) == 4
-    assert quality.text_figures(None, shingles)[:5] == (0, 0, 0, 0, 0)
+    assert quality.text_figures(None)[:5] == (0, 0, 0, 0, 0)
 
 
 def test_boilerplate_goes_and_copies_stay(spark):
@@ -50,6 +50,42 @@ def test_copies_neither_make_boilerplate_nor_hide_it(spark):
     assert kept == {i: text.removesuffix("\n" + footer) for i, (_, text) in enumerate(rows)}
 
 
+def plain_boilerplate(rows):
+    """Words that each text has in lines of too many distinct texts of its host, where no text copies another."""
+    hosts = {}
+    for _, text, host in rows:
+        hosts.setdefault(host, set()).add(text)
+    lost = {}
+    for host, texts in hosts.items():
+        counts = Counter(line for text in texts for line in {" ".join(x.split()).lower() for x in text.split("\n")})
+        for text in texts:
+            lost[host, text] = sum(len(line.split()) for line in text.split("\n")
+                                   if counts[" ".join(line.split()).lower()] > 5 + len(texts) / 100)
+    return {i: lost[host, text] for i, text, host in rows}
+
+
+@pytest.mark.parametrize(("pages", "template_words", "own_words"), [(200, 60, 40), (200, 180, 25), (1000, 200, 25), (40, 160, 40)])
+def test_pages_made_of_boilerplate_go(spark, pages, template_words, own_words):
+    template = prose(1, template_words)
+    rows = [(i, f"{template}\n{prose(100 + i, own_words)}", "site") for i in range(pages)]
+    rows += [(5000 + i, prose(9000 + i, 80) + ("\n" + template.upper()) * (i % 4 == 0), "site" if i % 3 else None) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(7)
+    verdicts = quality.assess(docs).collect()
+    expected = plain_boilerplate(rows)
+    assert {r.doc_id: r.n_words - r.kept_words for r in verdicts} == expected
+    assert {r.doc_id for r in verdicts if r.kept} == {i for i, text, _ in rows if 2 * expected[i] <= len(text.split())}
+    assert not any(r.kept for r in verdicts if r.doc_id < 5000)
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["key", "kept", "boilerplate", "copies", "size", "document", "group", "_key"]
+    docs = spark.createDataFrame([(i, prose(i // 2, 90), "site", *range(70, 78)) for i in range(12)],
+                                 "doc_id bigint, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    for result in (quality.keep_good(docs), near_duplicates.keep_one(docs), mixing.mix_documents(docs)):
+        assert result.columns == docs.columns
+        assert {tuple(r[n] for n in names) for r in result.collect()} == {tuple(range(70, 78))}
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs):
     verdicts = quality.assess(odd_docs)
     assert verdicts.count() == odd_docs.count() and quality.assess(no_docs).count() == 0
