@@ -18,10 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import _parse_datatype_string
 
-from pricelens.llm.common import per_text, stored
+from pricelens.llm.common import stored
 from pricelens.sources.tables import read_table
 
 NEIGHBOURS = 10
@@ -42,8 +45,16 @@ class Index:
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` lists whose centres are nearest to each vector, nearest first."""
         distances = (self.centres**2).sum(axis=1) - 2 * vectors @ self.centres.T
+        if count == 1:
+            return distances.argmin(axis=1)[:, None]
         return np.argsort(distances, axis=1, kind="stable")[:, :count]
 
+    def lists_to_probe(self, vectors: np.ndarray, sizes: np.ndarray, wanted: int) -> list[np.ndarray]:
+        """The nearest lists of each vector: as many as planned, and more until they hold ``wanted`` vectors."""
+        order = self.nearest_lists(vectors, len(self.centres))
+        enough = (np.cumsum(sizes[order], axis=1) < wanted).sum(axis=1) + 1
+        return [lists[:n] for lists, n in zip(order, np.maximum(enough, self.probes))]
+
 
 def fit(sample: np.ndarray, size: int, neighbours: int = NEIGHBOURS, seed: int = 0) -> Index:
     """An index for ``size`` vectors like those in ``sample``.
@@ -112,39 +123,53 @@ def _searcher(index: Index, wanted: int):
     return search
 
 
+def _of_vectors(function, returns: str) -> Column:
+    """A column worked out for whole batches of ``vector`` at a time."""
+    kind = to_arrow_type(_parse_datatype_string(returns))
+
+    def convert(batch: pa.Array) -> pa.Array:
+        return pa.array(function(batch.flatten().to_numpy().reshape(len(batch), -1)) if len(batch) else [], kind)
+
+    return F.arrow_udf(convert, returns)("vector")
+
+
 def nearest(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, id_column: str = "vec_id",
             vector_column: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row where ``is_query`` holds, its nearest other rows.
 
     Score is the Euclidean distance; ties go to the lower id.  Vectors that are null, zero,
-    of another length than the longest, or hold null or non-finite components take no part, nor do
-    null ids.  Repeated rows count once.  Other columns are ignored.
+    of another length than most, or hold null or non-finite components take no part, nor do
+    null ids.  Repeated rows count once; of different vectors with one id the lowest counts.  Other columns
+    are ignored.
     """
     empty = "query_id bigint, rank int, vec_id bigint, score double"
     vector = F.col(vector_column)
     valid = (F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists(vector, lambda x: x != 0))
-    rows = stored(
-        vectors.filter(valid & F.col(id_column).isNotNull())
-        .select(F.col(id_column).cast("bigint").alias("vec_id"), vector.cast("array<double>").alias("vector"),
-                is_query.alias("asks")).dropDuplicates(["vec_id"]), "vectors")
-    longest, size = rows.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
-    if not size:
+    rows = vectors.filter(valid & F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("bigint").alias("vec_id"), vector.cast("array<double>").alias("vector"), is_query.alias("asks"))
+    length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if not length:
         return vectors.sparkSession.createDataFrame([], empty)
-    rows = rows.filter(F.size("vector") == longest)
+    row = F.min(F.struct("vector", "asks")).alias("row")
+    rows = stored(rows.filter(F.size("vector") == length["length"]).groupBy("vec_id").agg(row).select("vec_id", "row.*"), "vectors")
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    index = fit(np.stack(sample.tolist()), size, neighbours)
+    index = fit(np.stack(sample.tolist()), rows.count(), neighbours)
 
     # One more than asked for, as a query is its own nearest.
     wanted = neighbours + 1
     equal = Window.partitionBy("vector").orderBy("vec_id")
-    lists = per_text(lambda: lambda v: index.nearest_lists(np.array([v]), index.probes)[0].tolist(), "array<int>", "vector")
+    own_list = _of_vectors(lambda v: index.nearest_lists(v, 1)[:, 0], "int")
     distinct = stored(
         rows.select("vec_id", "vector").withColumn("place", F.row_number().over(equal)).filter(F.col("place") <= wanted)
-        .withColumn("lists", lists).withColumn("list", F.col("lists")[0]), "vector-lists")
+        .withColumn("list", own_list), "vector-lists")
+    sizes = np.zeros(len(index.centres), dtype=np.int64)
+    for number, size in distinct.groupBy("list").count().collect():
+        sizes[number] = size
     asking = rows.filter("asks").select(F.col("vec_id").alias("query_id"), "vector")
-    keys = distinct.filter("place = 1").select(F.col("vec_id").alias("query"), "vector", "lists")
-    queries = stored(asking.join(keys, "vector"), "vector-queries")
+    keys = distinct.filter("place = 1").select(F.col("vec_id").alias("query"), "vector")
+    lists = _of_vectors(lambda v: index.lists_to_probe(v, sizes, wanted), "array<int>")
+    queries = stored(asking.join(keys, "vector").withColumn("lists", lists), "vector-queries")
     probes = queries.groupBy("query").agg(F.first("vector").alias("vector"), F.first("lists").alias("lists")).select(
         F.col("query").alias("vec_id"), "vector", F.explode("lists").alias("list"))
 
@@ -152,10 +177,10 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, id_colum
     def parts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias(name))
 
-    sizes = stored(parts(distinct, "chunks").join(parts(probes, "shifts"), "list"), "vector-list-sizes")
+    splits = stored(parts(distinct, "chunks").join(parts(probes, "shifts"), "list"), "vector-list-sizes")
 
     def dealt(df: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
-        return df.join(sizes, "list").select(
+        return df.join(splits, "list").select(
             "list", F.pmod(F.xxhash64("vec_id"), own_parts).alias(own),
             F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_parts) - 1)).alias(other), "vec_id", "vector")
 

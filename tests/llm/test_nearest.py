@@ -47,3 +47,21 @@ def test_odd_vectors(spark):
         (10, 1, 12), (10, 2, 11), (11, 1, 10), (11, 2, 12), (12, 1, 10), (12, 2, 11)]
     assert found[0].score == pytest.approx(0) or found[0].score == pytest.approx(2**0.5)
     assert nearest.nearest(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_ten_neighbours_though_a_list_holds_few_and_lengths_differ(spark):
+    """Tight clusters far apart, most of them smaller than what a query asks for, and one longer vector."""
+    rng = np.random.default_rng(6)
+    sizes = [4] * 100 + [800] * 3
+    centres = np.repeat(100 * rng.normal(size=(len(sizes), 16)), sizes, axis=0)
+    vectors = (centres + 0.01 * rng.normal(size=centres.shape)).astype(np.float32)
+    rows = [(i, v.tolist(), 0, 0) for i, v in enumerate(vectors)] + [(9999, [1.0] * 17, 0, 0)]
+    rows += [(0, [500.0] * 16, 0, 0)]  # a second vector of id 0; the lower one counts
+    found = {}
+    for r in nearest.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 3 == 0).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert sorted(found) == list(range(0, len(vectors), 3)) and {len(own) for own in found.values()} == {10}
+    ids = np.arange(len(vectors))
+    hits = sum(len({i for i, _ in brute_force(ids, vectors.astype(float), q)} & set(found[q])) for q in found)
+    assert hits >= 0.9 * 10 * len(found)
+    assert {1, 2, 3} <= set(found[0])
