@@ -127,6 +127,22 @@ def test_secrets_late_in_a_candidate_are_read():
         assert scan(text)[-1] == f"likely:30:{48 + 2 * lead}"
 
 
+def test_secrets_beside_findings_and_long_logs():
+    class All:
+        threshold = 0.5
+
+        def probabilities(self, codes):
+            return np.ones(len(codes))
+
+    scan = credentials.scanner(All())
+    key, token = "AKIA" + "Q7" * 8, "aB3" * 13  # made up
+    assert scan(f"{key}/{token}")[-1] == "access:0:20,likely:20:60"
+    assert scan(f"{token}-{key}")[-1] == "likely:0:40,access:40:60"
+    log = f"{key} {token}\n" * 60_000  # with every candidate held against every finding, this takes an hour
+    assert scan(log)[1] == 60_000 and scan(log)[-1].count("likely") == 60_000
+    assert len(credentials.labelled_windows(log)) == 2 * 60_000
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert credentials.learn(no_docs) is None
     for scan in (private_data.scan_texts, lambda d: credentials.scan_texts(d, credentials.learn(d))):
