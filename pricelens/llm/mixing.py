@@ -143,13 +143,14 @@ def mix_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     sized = docs.select(F.col(source_column).alias("source"), F.col(id_column).alias("doc_id"),
                         word_count(text_column).alias("size"))
     taken = mix(sized, **options).select(
-        row_key("source", "doc_id", "size").alias("_key"),
-        (F.col("copies") + (2 * F.col("part") >= F.col("size")).cast("int")).cast("int").alias("_copies"),
-    ).filter((F.col("_copies") > 0) & (F.col("size") > 0))
-    keyed = docs.withColumn("_size", word_count(text_column)).withColumn(
-        "_key", row_key(source_column, id_column, "_size"))
-    return (keyed.join(taken, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+        row_key("source", "doc_id", "size").alias("key"),
+        (F.col("copies") + (2 * F.col("part") >= F.col("size")).cast("int")).cast("int").alias("copies"),
+    ).filter((F.col("copies") > 0) & (F.col("size") > 0))
+    # The document travels as one struct, so its columns can't clash with those of the mix.
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), F.col(source_column).alias("source"),
+                        F.col(id_column).alias("doc_id"), word_count(text_column).alias("size"))
+    return (keyed.select("document", row_key("source", "doc_id", "size").alias("key")).join(taken, "key")
+            .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,9 +238,10 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str
     grouped = group_near_duplicates(docs, words, percent, id_column, text_column)
     alone = F.when(F.col("group").isNull(), F.col("row_key")).alias("alone")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
-    kept = grouped.groupBy("group", alone).agg(first.alias("first")).select(F.col("first.row_key").alias("_key"))
-    return (docs.withColumn("_key", row_key(id_column, text_column)).join(kept, "_key")
-            .dropDuplicates(["_key"]).select(*docs.columns))
+    kept = grouped.groupBy("group", alone).agg(first.alias("first")).select(F.col("first.row_key").alias("key"))
+    # The document travels as one struct, so its columns can't clash with the key.
+    return docs.select(F.struct(*docs.columns).alias("document"), row_key(id_column, text_column).alias("key")).join(
+        kept, "key").dropDuplicates(["key"]).select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
