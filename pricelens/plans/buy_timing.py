@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +35,24 @@ def digest(found: DataFrame) -> DataFrame:
     return alerts.render_buy_digest(found)
 
 
-def write_digest(found: DataFrame, outbox: AppendTable) -> DataFrame:
-    """Put the digest (if there are signals) into the outbox, once per hour of its newest signal; returns it."""
+def write_digest(found: DataFrame, outbox: AppendTable, run_at: datetime | None = None) -> DataFrame:
+    """Put the digest (if there are signals) into the outbox as one message, once per run hour; returns it."""
     d = digest(found)
-    hour = F.date_format(found.agg(F.max("dt")).scalar(), "yyyy-MM-dd'T'HH")
-    alerts.post(alerts.outbox_rows(d, "buy_digest", hour), outbox)
+    alerts.post(alerts.outbox_rows(d, "buy_digest", F.lit(run_hour(run_at))), outbox)
     return d
 
 
+def run_hour(run_at: datetime | None) -> str:
+    return f"{run_at or datetime.now(timezone.utc):%Y-%m-%dT%H}"
+
+
+def post_digests(found: DataFrame, outbox: AppendTable, run_at: datetime | None = None) -> int:
+    """Put the run's signals into the outbox in messages of bounded length, each once; returns how many are new."""
+    chunks = alerts.render_buy_digest_chunks(found)
+    key = F.concat_ws("#", F.lit(run_hour(run_at)), F.col("chunk").cast("string"))
+    return alerts.post(alerts.outbox_rows(chunks, "buy_digest", key, F.col("chunk")), outbox)
+
+
 def strong_alerts(found: DataFrame, max_pct: float = -10.0) -> DataFrame:
     """Strong signals ranked by the largest fall first, one message each."""
     return _rendered(found, max_pct).select(*STRONG_COLUMNS)
@@ -52,9 +64,9 @@ def _rendered(found: DataFrame, max_pct: float) -> DataFrame:
 
 def write_strong_alerts(found: DataFrame, outbox: AppendTable, max_pct: float = -10.0) -> DataFrame:
     """Put the strong alerts into the outbox, once per product and time; returns them."""
-    messages = _rendered(found, max_pct)
+    messages = _rendered(found, max_pct).checkpoint()
     key = F.concat_ws("@", F.col("product_id").cast("string"), F.date_format("dt", "yyyy-MM-dd'T'HH:mm:ss"))
-    alerts.post(alerts.outbox_rows(messages.orderBy("rank"), "strong_signal", key), outbox)
+    alerts.post(alerts.outbox_rows(messages, "strong_signal", key, F.col("rank")), outbox)
     return messages.select(*STRONG_COLUMNS)
 
 

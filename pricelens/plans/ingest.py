@@ -5,9 +5,8 @@ items it cannot load (with a reason) in a quarantine table, stamps snapshots
 with the pipeline's clock and writes each layer once:
 
 * keyed store, delete-and-insert by snapshot id (``replace``) or insert only
-  ids it lacks (``insert``) -- the snapshot hours the batch holds are
-  rewritten by one committed write, so the store is never half-written and
-  a rerun with the same batch changes nothing;
+  ids it lacks (``insert``) -- only the snapshot hours the batch holds are
+  rewritten, and a rerun with the same batch changes nothing;
 * staging, overwritten by a non-empty batch;
 * history, appended with new increasing ``seq`` values and a load time.
 """
@@ -16,13 +15,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.expressions import WHITE_SPACE, snapshot_period, truncate_time, wall_clock
-from pricelens.operators import anomaly, quality, responses, summaries, writes
+from pricelens.operators import anomaly, quality, responses, rollup, summaries, writes
 from pricelens.operators.writes import append_with_ids
 from pricelens.plans import anomaly as anomaly_plans
 from pricelens.plans import buy_timing as buy_plans
@@ -34,7 +33,7 @@ from pricelens.schemas import (
 from pricelens.sources import keywords
 from pricelens.sources.landing import read_responses
 from pricelens.sources.records import read_records, write_records
-from pricelens.sources.tables import AppendTable, PeriodTable, VersionedTable, Workspace, read_table, table_path
+from pricelens.sources.tables import AppendTable, PartitionedTable, VersionedTable, Workspace, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -108,9 +107,13 @@ def quarantine_rejects(landed: Landed, table: AppendTable | None) -> dict:
     return report
 
 
-def with_store_seq(batch: DataFrame, top: int | None) -> DataFrame:
-    """Give batch rows ``seq`` values after ``top``, the store's highest, in arrival order."""
-    return append_with_ids(top, batch, responses.arrival_order(), "seq")
+def with_store_seq(batch: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Number batch rows in arrival order, from the microsecond of the load on.
+
+    So later loads get higher numbers, and none has to look for the highest one stored.
+    """
+    start = (loaded_at or datetime.now(timezone.utc)).timestamp()
+    return append_with_ids(int(start * 1_000_000), batch, responses.arrival_order(), "seq")
 
 
 def snapshot_batch(landed: Landed) -> DataFrame:
@@ -118,25 +121,23 @@ def snapshot_batch(landed: Landed) -> DataFrame:
     return writes.keep_first(landed.rows, "id", responses.arrival_order())
 
 
-def snapshot_store(ws: Workspace, name: str = "tracked", seed: str | None = None) -> PeriodTable:
-    """The keyed snapshot store, grouped by the hour each snapshot id names."""
-    return ws.by_period(name, SNAPSHOT, lambda: snapshot_period(F.col("id")), seed=seed)
+def snapshot_store(ws: Workspace, name: str = "tracked", seed: str | None = None) -> PartitionedTable:
+    """The keyed snapshot store, partitioned by the hour each snapshot id names."""
+    return ws.partitioned(name, SNAPSHOT, lambda: snapshot_period(F.col("id")), seed)
 
 
-def load_keyed_store(landed: Landed, store: PeriodTable, mode: str = "replace",
-                     quarantine: AppendTable | None = None) -> LoadReport:
+def load_keyed_store(landed: Landed, store: PartitionedTable, mode: str = "replace",
+                     quarantine: AppendTable | None = None, loaded_at: datetime | None = None) -> LoadReport:
     """Load a landing batch into the keyed snapshot store by id.
 
     ``replace`` deletes stored rows whose id is in the batch, then inserts
     the batch; ``insert`` keeps stored rows and adds only missing ids.  Ids
-    name their hour, so only the hours the batch holds are read and
-    rewritten; all of them are committed by one write.
+    name their hour, so only the hours the batch holds are read and rewritten.
     """
     report = LoadReport(rejected=quarantine_rejects(landed, quarantine))
-    top = store.highest("seq")
-    batch = with_store_seq(snapshot_batch(landed), top).select(*SNAPSHOT_COLUMNS)
-    periods = store.periods_of(batch)
-    current = store.read_periods(periods)
+    batch = with_store_seq(snapshot_batch(landed), loaded_at).select(*SNAPSHOT_COLUMNS)
+    hours = store.partitions_of(batch)
+    current = store.read(hours)
     if mode == "replace":
         merged = writes.replace_by_key(current, batch, "id")
         report.loaded = batch.count()
@@ -146,8 +147,8 @@ def load_keyed_store(landed: Landed, store: PeriodTable, mode: str = "replace",
         report.loaded = fresh.count()
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    if periods:
-        store.replace_periods(merged, highest=top)
+    if report.loaded:
+        store.replace(merged)
     report.total = store.read().count()
     log.info("store %s: loaded %d, total %d", store.root, report.loaded, report.total)
     return report
@@ -166,34 +167,31 @@ def load_layered(landed: Landed, staging: VersionedTable, history: AppendTable,
         report.total = history.read().count()
         return report
     staging.replace(batch.select(*STAGING.fieldNames()))
-    stamp: Column = wall_clock(loaded_at) if loaded_at else F.localtimestamp()
-    new = (
-        append_with_ids(history.latest_max("seq"), batch, responses.arrival_order(), "seq")
-        .withColumn("lprice", F.coalesce("lprice", F.lit(0)))
-        .withColumn("hprice", F.coalesce("hprice", F.lit(0)))
-        .withColumn("inserted_at", stamp)
-        .select(*HISTORY_COLUMNS)
-    )
-    report.loaded = history.append(new)
-    seg = history.read_segment(history.last_segment).agg(F.max("seq")).collect()[0][0]
-    report.max_seq = seg
-    report.total = history.read().count()
-    log.info("history: appended %d rows, total %d, highest seq %s", report.loaded, report.total, seg)
-    return report
+    appended = append_to_history(append_with_ids(history.latest_max("seq"), batch, responses.arrival_order(), "seq"),
+                                 history, loaded_at)
+    appended.rejected = report.rejected
+    return appended
 
 
 def append_snapshots_to_history(snapshots: DataFrame, history: AppendTable,
-                                loaded_at: datetime | None = None) -> int:
+                                loaded_at: datetime | None = None) -> LoadReport:
     """Append snapshot rows to the history again with fresh ids (ordered by
     their old ``seq``) and a load time; nothing is deduplicated."""
-    stamp = wall_clock(loaded_at) if loaded_at else F.localtimestamp()
     new = append_with_ids(history.latest_max("seq"), snapshots.withColumnRenamed("seq", "old_seq"),
                           [F.col("old_seq").asc_nulls_last(), F.col("id").asc()], "seq")
-    new = (new.withColumn("lprice", F.coalesce("lprice", F.lit(0)))
-           .withColumn("hprice", F.coalesce("hprice", F.lit(0)))
-           .withColumn("inserted_at", stamp)
-           .select(*HISTORY_COLUMNS))
-    return history.append(new)
+    return append_to_history(new, history, loaded_at)
+
+
+def append_to_history(numbered: DataFrame, history: AppendTable, loaded_at: datetime | None = None) -> LoadReport:
+    """Append rows that have their ``seq``, with the load time; missing prices count as 0."""
+    history.append(
+        numbered.withColumn("lprice", F.coalesce("lprice", F.lit(0)))
+        .withColumn("hprice", F.coalesce("hprice", F.lit(0)))
+        .withColumn("inserted_at", wall_clock(loaded_at) if loaded_at else F.localtimestamp()),
+        None, F.max("seq").alias("highest"))
+    report = LoadReport(history.last_metrics["rows"], history.read().count(), history.last_metrics["highest"])
+    log.info("history: appended %d rows, total %d, highest seq %s", report.loaded, report.total, report.max_seq)
+    return report
 
 
 REPLAY = "run_time timestamp_ntz, table_name string, loaded_rows bigint, total_rows bigint, highest_seq bigint"
@@ -207,7 +205,7 @@ def replay_hours(landing: DataFrame, keyword_map: DataFrame, ws: Workspace) -> D
     """
     staging, mart = ws.versioned("staging", STAGING).ensure(), ws.versioned("mart", MART)
     history, quarantine = ws.appendable("history", HISTORY), ws.appendable("quarantine", QUARANTINE)
-    store, report, top = snapshot_store(ws), [], None
+    store, days, report, top = snapshot_store(ws), rollup.daily_price_table(ws), [], None
     hour_of = truncate_time("fetched_at", "hour").alias("hour")
     for (hour,) in landing.select(hour_of).distinct().orderBy("hour").collect():
         polls = landing.filter((F.col("fetched_at") >= wall_clock(hour))
@@ -216,7 +214,7 @@ def replay_hours(landing: DataFrame, keyword_map: DataFrame, ws: Workspace) -> D
         landed.rows = landed.rows.checkpoint()  # read for three tables
         appended = load_layered(landed, staging, history, hour, quarantine)
         kept = load_keyed_store(landed, store, "replace")
-        summarised = mart_plans.refresh_mart(history.read(), mart)
+        summarised = mart_plans.refresh_mart_incrementally(history, days, mart)
         top = appended.max_seq or top
         report += [
             (hour, "staging", appended.loaded, staging.read().count(), None),
@@ -319,6 +317,23 @@ def ingest_layered_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def daily_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, closing, lowest and highest price per product and day.
+
+    The days of the history are stored first; the landed batch is then appended to the history and added
+    to the stored days without reading the history again.
+    """
+    ws = Workspace(spark)
+    days = rollup.daily_price_table(ws)
+    days.replace(rollup.daily_prices(read_table(spark, data_dir, "price_history")))
+    history = ws.appendable("history", HISTORY, seeds=[table_path(data_dir, "price_history")])
+    load_layered(_land(spark, data_dir, "fetch_second"), ws.versioned("staging", STAGING), history,
+                 quarantine=ws.appendable("quarantine", QUARANTINE))
+    if history.last_segment is not None:
+        rollup.add_to_days(history.read_segment(history.last_segment), days)
+    return rollup.price_chart(days.read())
+
+
 def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after loading the landed batch."""
     staging = Workspace(spark).versioned("staging", STAGING)
@@ -326,10 +341,10 @@ def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read()
 
 
-def history_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_append_with_ids(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
     """Append the snapshot store to the history with fresh ids; returns the new rows."""
     history = Workspace(spark).appendable("history", HISTORY, seeds=[table_path(data_dir, "price_history")])
-    append_snapshots_to_history(read_table(spark, data_dir, "tracked_prices"), history)
+    append_snapshots_to_history(read_table(spark, data_dir, "tracked_prices"), history, loaded_at)
     return history.read_segment(history.last_segment).select(
         "seq", "id", "dt", "keyword_type", "keyword", "lprice", "hprice", "product_id", "title", "inserted_at")
 
@@ -379,13 +394,14 @@ def load_latency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buy_timing_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landing into the keyed store, recompute signals, post the digest."""
+    """Load the landing into the keyed store, recompute signals, post the digest of the newest poll's hour."""
     ws = Workspace(spark)
     store = snapshot_store(ws, seed=table_path(data_dir, "tracked_prices"))
     load_keyed_store(_land(spark, data_dir, "fetch_hour"), store, "replace", ws.appendable("quarantine", QUARANTINE))
     signals = ws.versioned("summary_buy_timing", SIGNALS)
     buy_plans.publish_signals(buy_plans.buy_signals(store.read()), signals)
-    buy_plans.write_digest(signals.read(), ws.appendable("outbox", OUTBOX))
+    newest = read_responses(spark, table_path(data_dir, "search_responses")).agg(F.max("fetched_at")).first()[0]
+    buy_plans.post_digests(signals.read(), ws.appendable("outbox", OUTBOX), newest)
     return signals.read()
 
 
@@ -410,7 +426,7 @@ def layered_hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and append the landing, upsert the product mart, write drop alerts."""
     ws, _, history, report = _layered(spark, data_dir)
     mart = ws.versioned("mart", MART, seed=table_path(data_dir, "mart_products"))
-    mart_plans.refresh_mart(history.read(), mart)
+    mart_plans.refresh_mart_incrementally(history, rollup.daily_price_table(ws), mart)
     return mart_plans.write_drop_alerts(mart.read(), ws.appendable("outbox", OUTBOX))
 
 
@@ -568,6 +584,16 @@ INGEST_LAYERED_STAGING_SQL = ("WITH " + _LANDED + "," + _normalized(_FETCH_SECON
 SELECT * EXCLUDE (inserted_at) FROM price_history
 UNION ALL SELECT * FROM new_rows""")
 
+DAILY_PRICE_ROLLUP_SQL = ("WITH " + _LANDED + "," + _normalized(_FETCH_SECOND, "%Y-%m-%d_%H") + _NEW_HISTORY + """,
+polled AS (
+  SELECT product_id, dt + INTERVAL 9 HOUR AS seen, seq, lprice FROM price_history
+  UNION ALL SELECT product_id, dt + INTERVAL 9 HOUR, seq, lprice FROM new_rows)
+SELECT product_id, seen::DATE AS day, first(lprice ORDER BY seen, seq) AS open_price, min(seen) AS open_dt,
+       last(lprice ORDER BY seen, seq) AS close_price, max(seen) AS close_dt,
+       min(lprice) AS low_price, last(seen ORDER BY lprice DESC, seen) AS low_dt,
+       max(lprice) AS high_price, last(seen ORDER BY lprice, seen) AS high_dt, sum(lprice)::BIGINT AS price_sum, count(*) AS rows
+FROM polled WHERE product_id IS NOT NULL GROUP BY product_id, day""")
+
 STAGING_REFRESH_SQL = ("WITH " + _LANDED + "," + _normalized(_FETCH_SECOND, "%Y-%m-%d_%H")
                        + "SELECT * EXCLUDE (id, fetched_at, position) FROM norm")
 

@@ -8,6 +8,7 @@ fresh workspace under the session's checkpoint directory.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.operators import alerts, summaries, writes
+from pricelens.operators import alerts, rollup, summaries, writes
 from pricelens.schemas import HISTORY, MART, MART_COLUMNS, OUTBOX
-from pricelens.sources.tables import AppendTable, VersionedTable, Workspace, read_table, table_path
+from pricelens.sources.tables import AppendTable, PartitionedTable, VersionedTable, Workspace, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 # Columns of the filtered layer (history rows of changed products).
 FILTERED_COLUMNS = ("seq", "id", "dt", "keyword_type", "keyword", "lprice", "product_id", "title", "link",
@@ -75,24 +78,42 @@ class MartRefresh:
     path: str
 
 
-def refresh_mart(history: DataFrame, mart: VersionedTable, batch: DataFrame | None = None) -> MartRefresh:
-    """Upsert changed products' summaries into the mart by product.
+def refresh_mart(mart: VersionedTable, batch: DataFrame) -> MartRefresh:
+    """Upsert changed products' summaries (``batch``) into the mart by product.
 
     The merged mart is written as a new version of the table, so readers
     switch from the old mart to the new one at once and the job never
     overwrites the files it reads.  An empty batch leaves the mart as is.
     """
     mart.ensure()
-    batch = mart_batch(history) if batch is None else batch
     staged = batch.checkpoint()
     upserted = staged.count()
     if upserted == 0:
         total = mart.read().count()
         return MartRefresh(0, total, mart.current_path() or "")
     total = mart.replace(writes.upsert(mart.read(), staged, "product_id"))
+    log.info("mart: upserted %d rows, total %d", upserted, total)
     return MartRefresh(upserted, total, mart.current_path() or "")
 
 
+def refresh_mart_incrementally(history: AppendTable, days: PartitionedTable, mart: VersionedTable) -> MartRefresh:
+    """Bring the mart up to date after a load, reading the load alone and not the history before it.
+
+    The stored daily prices take in the newest segment; the products in it are then summarised from their
+    days.  The first run has no stored days yet and takes in the whole history.
+    """
+    if not days.exists():
+        days.replace(rollup.daily_prices(history.read()))
+        products = None
+    elif history.last_segment is None:
+        return MartRefresh(0, mart.read().count(), mart.current_path() or "")
+    else:
+        products = history.read_segment(history.last_segment)
+        rollup.add_to_days(products, days)
+    batch = rollup.summary_of_days(days.read(), products, changed_only=True).select(*MART_COLUMNS)
+    return refresh_mart(mart, batch)
+
+
 def write_drop_alerts(mart: DataFrame, outbox: AppendTable, ratio: float = 0.8) -> DataFrame:
     """Put one drop alert per qualifying product into the outbox, keyed by product and time, once each."""
     messages = alerts.drop_alerts(mart, ratio)
@@ -162,7 +183,7 @@ def product_attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert changed products' summaries into the stored mart; return the new mart."""
     mart = Workspace(spark).versioned("mart", MART, seed=table_path(data_dir, "mart_products"))
-    refresh_mart(read_table(spark, data_dir, "price_history"), mart)
+    refresh_mart(mart, mart_batch(read_table(spark, data_dir, "price_history")))
     return mart.read()
 
 

@@ -1,8 +1,8 @@
 """Stored layers on plain Parquet.
 
-Three layouts cover every table the jobs keep:
+Four kinds cover every table the jobs keep:
 
-* :class:`VersionedTable` -- replaced as a whole (staging, keyed store, mart,
+* :class:`VersionedTable` -- replaced as a whole (staging, mart,
   signal table).  Each write goes to a fresh ``v=NNNNNNNN`` folder; Spark's
   committer writes ``_SUCCESS`` last, and readers take the newest committed
   version, so a reader never sees a half-written table and a job never
@@ -10,6 +10,8 @@ Three layouts cover every table the jobs keep:
 * :class:`AppendTable` -- append-only (warehouse history, outbox).  Each load
   is a new committed ``seg=NNNNNNNN`` folder; a table may start from existing
   Parquet locations (its seeds) that are read but never written.
+* :class:`PartitionedTable` -- large keyed tables (snapshot store, price rollup, keyword
+  windows), of which each load rewrites the hours or days it touches.
 * :class:`Workspace` -- a folder for one run's tables inside the shared
   checkpoint directory the cluster names.
 
@@ -245,8 +247,8 @@ class Workspace:
     def versioned(self, name: str, schema: T.StructType, seed: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), schema, seed)
 
-    def by_period(self, name: str, schema: T.StructType, period_of, seed: str | None = None) -> "PeriodTable":
-        return PeriodTable(self.spark, self.path(name), schema, period_of, seed)
+    def partitioned(self, name: str, schema: T.StructType, partition_of, seed: str | None = None) -> "PartitionedTable":
+        return PartitionedTable(self.spark, self.path(name), schema, partition_of, seed)
 
     def appendable(self, name: str, schema: T.StructType, seeds: Sequence[str] = ()) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema, seeds)
@@ -256,106 +258,45 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
-class PeriodTable(_Numbered):
-    """A keyed table whose rows are grouped by period, rewritten a few periods at a time.
+class PartitionedTable:
+    """A Parquet table in partitions, of which a load reads and rewrites only those it touches.
 
-    Each write is one Spark job into ``b=NNNNNNNN/period=<p>/`` holding the
-    complete new content of the periods it contains; ``_SUCCESS`` commits all
-    of them at once.  A reader takes, for every period, the newest committed
-    write that holds it (and the seed's rows for periods never rewritten), so
-    a micro-batch costs the size of the periods it touches, not of the table.
-    ``period_of`` returns the Column that maps a row to its period text.
+    ``partition_of`` returns the Column that names a row's partition.  Spark writes
+    the new content of partitions beside the table and puts it in their place once all of
+    it is written; other partitions keep their files.  A new table can start from
+    an earlier one at ``seed``, which is dealt into partitions once.
     """
 
-    prefix = "b"
+    COLUMN = "period"
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, period_of,
-                 seed: str | None = None):
-        super().__init__(spark, root)
-        self.schema = schema
-        self.period_of = lambda: F.coalesce(period_of(), F.lit(NO_PERIOD))
-        self.seed = self._existing(seed)
-
-    def _period_paths(self) -> dict[str, str]:
-        latest: dict[str, str] = {}
-        for folder in self._committed().values():
-            for name in self._fs.child_dirs(folder):
-                if name.startswith("period="):
-                    latest[name[7:]] = join_path(folder, name)
-        return latest
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [
-            T.StructField("_emptied", T.BooleanType(), True), T.StructField("_highest", T.LongType(), True)])
-
-    def _read(self, periods: Sequence[str] | None) -> DataFrame:
-        paths = self._period_paths()
-        wanted = paths if periods is None else {k: p for k, p in paths.items() if k in set(periods)}
-        parts = []
-        if wanted:
-            stored = self.spark.read.schema(self._stored_schema()).parquet(*wanted.values())
-            parts.append(stored.filter(F.col("_emptied").isNull()).drop("_emptied", "_highest"))
-        if self.seed is not None:
-            seed = self.spark.read.schema(self.schema).parquet(self.seed)
-            if paths:
-                seed = seed.filter(~self.period_of().isin(list(paths)))
-            if periods is not None:
-                seed = seed.filter(self.period_of().isin(list(periods)))
-            parts.append(seed)
-        if not parts:
-            return empty_frame(self.spark, self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def read(self) -> DataFrame:
-        return self._read(None)
-
-    def highest(self, column: str) -> int | None:
-        """The largest ``column`` value ever stored, for a column whose values only grow.
-
-        Every write carries the highest value before it, so only the newest is read.
-        """
-        for path in reversed(self._committed().values()):
-            written = self.spark.read.schema(self._stored_schema()).parquet(path)
-            top = written.agg(F.greatest(F.max(column), F.max("_highest"))).first()[0]
-            if top is not None:
-                return top
-        if self.seed is not None:
-            return self.spark.read.schema(self.schema).parquet(self.seed).agg(F.max(column)).first()[0]
-        return None
-
-    def holds_any(self, periods: Sequence[str]) -> bool:
-        """Whether any of ``periods`` may already hold rows (known from the file listing)."""
-        return self.seed is not None or bool(set(periods) & set(self._period_paths()))
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_of, seed: str | None = None):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.partition_of = lambda: F.coalesce(partition_of(), F.lit(NO_PERIOD))
+        self._fs = _Fs(spark)
+        if seed and not self.exists() and self._fs.exists(seed):
+            self.replace(spark.read.schema(schema).parquet(seed))
 
-    def read_periods(self, periods: Sequence[str]) -> DataFrame:
-        return self._read(list(periods))
+    def exists(self) -> bool:
+        """Whether the first write, which is a static one and leaves this mark, is complete."""
+        return self._fs.exists(join_path(self.root, _SUCCESS))
 
-    def periods_of(self, df: DataFrame) -> list[str]:
-        """The distinct periods of ``df`` (bounded by the time span a batch covers)."""
-        return [r[0] for r in df.select(self.period_of().alias("period")).distinct().collect()]
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table, or those of its partitions; the others' files aren't opened."""
+        if not self.exists():
+            return empty_frame(self.spark, self.schema)
+        table = self.spark.read.schema(T.StructType([*self.schema, T.StructField(self.COLUMN, T.StringType())])).parquet(self.root)
+        return (table if partitions is None else table.filter(F.col(self.COLUMN).isin(*partitions))).drop(self.COLUMN)
 
-    def replace_periods(self, df: DataFrame, periods: Sequence[str] | None = None, highest: int | None = None) -> int:
-        """Write ``df`` as the full new content of the periods it holds.
+    def partitions_of(self, df: DataFrame) -> list[str]:
+        """The partitions that ``df`` has rows for (bounded by the time span a batch covers)."""
+        return sorted(r[0] for r in df.select(self.partition_of()).distinct().collect())
 
-        With ``periods``, every listed period is written even when ``df`` has
-        no rows for it (each gets one marker row that readers skip), so a
-        period can be emptied.  ``highest`` is what :meth:`highest` gave before.
-        """
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
-            "period", self.period_of()).withColumn("_emptied", F.lit(None).cast("boolean"))
-        if periods:
-            markers = self.spark.createDataFrame([(p,) for p in sorted(set(periods))], "period string").select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-                "period", F.lit(True).alias("_emptied"))
-            out = out.unionByName(markers)
-        out = out.withColumn("_highest", F.lit(highest).cast("bigint"))
+    def replace(self, df: DataFrame) -> int:
+        """Write ``df`` as the full new content of the partitions it has rows for; returns its number of rows."""
         obs = Observation()
-        # Rebalance by period: adaptive execution packs small periods into one
-        # task and splits a large one by the advisory partition size.
-        (out.observe(obs, F.count_if(F.col("_emptied").isNull()).alias("rows"))
-         .hint("rebalance", "period")
-         .write.mode("errorifexists").partitionBy("period").parquet(self._new_folder(self._next())))
+        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(self.COLUMN, self.partition_of())
+         .observe(obs, F.count(F.lit(1)).alias("rows"))
+         .hint("rebalance", self.COLUMN)  # small partitions share a task, a large one is split
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if self.exists() else "static")
+         .partitionBy(self.COLUMN).parquet(self.root))
         return int(obs.get["rows"])

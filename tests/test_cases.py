@@ -138,19 +138,11 @@ def test_keyed_merges(spark):
     assert as_dict(twice) == {"a": 1, "b": 3, "c": 4}
 
 
-def test_empty_batch_keeps_staging_but_empties_snapshot_table(spark):
-    ws = Workspace(spark)
-    staging = ws.versioned("staging", STAGING)
-    staging.replace(spark.createDataFrame([(T0, "여름", "kw", None, None, None, None, None, 0, None, None, 1,
-                                            None, None, 1, "1", "t")], STAGING))
-    empty = spark.createDataFrame([], STAGING)
-    if not empty.isEmpty():
-        staging.replace(empty)
-    assert staging.read().count() == 1
-    table = ws.versioned("signals", STAGING)
-    table.replace(staging.read())
-    table.replace(empty)
-    assert table.read().count() == 0
+def test_empty_result_empties_a_snapshot_table(spark):
+    table = Workspace(spark).versioned("signals", STAGING)
+    table.replace(spark.createDataFrame([{"dt": T0, "keyword": "kw"}], STAGING))
+    table.replace(spark.createDataFrame([], STAGING))
+    assert table.exists() and table.read().count() == 0
 
 
 def test_dense_ids_are_unique_and_ordered(spark):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.functions.expressions import is_digits, response_time, to_amount, wall_clock
+from pricelens.operators import alerts
 from pricelens.plans import buy_timing, ingest, mart
 from pricelens.schemas import HISTORY, KEYWORD_MAP, LANDING, MART, OUTBOX, QUARANTINE, SIGNALS, SNAPSHOT, STAGING
 from pricelens.sources.tables import Workspace
@@ -85,7 +86,7 @@ def test_messages_are_posted_once(spark):
         row = {"product_id": 1, "title": "fan", "dt": datetime(2026, 6, 1, hour), "first_price": 100, "last_price": 50,
                "min_price": 50, "max_price": 100, "avg_price": 80.0, "price_diff": -50, "price_diff_pct": -50.0}
         found = spark.createDataFrame([row], SIGNALS)
-        buy_timing.write_digest(found, outbox)
+        buy_timing.write_digest(found, outbox, row["dt"])
         buy_timing.write_strong_alerts(found, outbox)
         in_mart = {**row, "avg_price": 80, **dict.fromkeys(("first_price_dt", "min_price_dt", "max_price_dt"), row["dt"])}
         mart.write_drop_alerts(spark.createDataFrame([in_mart], MART), outbox)
@@ -94,6 +95,49 @@ def test_messages_are_posted_once(spark):
     assert [run(3), run(3), run(4), run(3)] == [3, 3, 6, 6]
 
 
+def test_every_run_posts_its_digest_and_alerts_keep_their_order(spark, monkeypatch):
+    """The newest signal stays the same over two runs, while the signals change."""
+    monkeypatch.setattr(alerts.render_buy_digest_chunks, "__defaults__", (5,))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        outbox = Workspace(spark).appendable("outbox", OUTBOX)
+
+        def run(hour, products):
+            found = spark.createDataFrame(
+                [{"product_id": p, "title": f"fan {p}", "dt": datetime(2026, 6, 1), "first_price": 1000, "last_price": 900 - p * 50,
+                  "min_price": 100, "max_price": 1000, "avg_price": 1.0, "price_diff": -p, "price_diff_pct": -10.0 - p} for p in products], SIGNALS)
+            buy_timing.write_strong_alerts(found, outbox)
+            return buy_timing.post_digests(found, outbox, datetime(2026, 6, 1, hour))
+
+        assert [run(1, range(12)), run(1, range(12)), run(2, range(13))] == [3, 0, 3]
+        texts = [r.text for r in outbox.read_segment(1).collect()]
+        assert [int(t.split("\n")[0].split("fan ")[1]) for t in texts] == list(range(11, -1, -1))
+        digests = [r for r in outbox.read().filter("kind = 'buy_digest'").collect()]
+        assert sorted(r.key for r in digests) == [f"2026-06-01T0{h}#{n}" for h in (1, 2) for n in range(3)]
+        assert sum(r.text.count("[Buy now]") for r in digests) == 25
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_loads_report_what_they_did(spark):
+    ws = Workspace(spark)
+    history = ws.appendable("history", HISTORY)
+    at = datetime(2026, 6, 2, 12)
+    snapshots = spark.createDataFrame([{"id": str(i), "seq": 40 - i} for i in range(3)], SNAPSHOT)
+    for total in (3, 6):
+        report = ingest.append_snapshots_to_history(snapshots, history, at)
+        assert (report.loaded, report.total, report.max_seq) == (3, total, total)
+    assert {(r.seq, r.id, r.lprice, r.inserted_at) for r in history.read_segment(2).collect()} == {
+        (4, "2", 0, at), (5, "1", 0, at), (6, "0", 0, at)}
+
+
+def test_an_empty_batch_leaves_staging_as_it_was(spark):
+    staging = Workspace(spark).versioned("staging", STAGING)
+    assert ingest.refresh_staging(landed(spark, [body()]).rows, staging)
+    assert not ingest.refresh_staging(landed(spark, [None]).rows, staging)
+    assert staging.read().count() == 1
+
+
 def test_times_do_not_depend_on_the_zone_of_python(spark, monkeypatch):
     monkeypatch.setenv("TZ", "Asia/Seoul")
     time.tzset()

@@ -1,7 +1,9 @@
 """Reruns and replays: applying the same batch twice gives the same tables."""
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import responses, summaries
@@ -9,7 +11,8 @@ from pricelens.plans import ingest
 from pricelens.schemas import HISTORY, MART, QUARANTINE, STORE_COLUMNS
 from pricelens.sources.landing import read_responses
 from pricelens.sources.tables import Workspace, read_table, table_path
-from pricelens.streaming.history import DedupSink, MartSink, by_snapshot_hour
+from pricelens.streaming.history import (
+    WINDOW_ANOMALY, WINDOW_SUMMARY, DedupSink, MartSink, by_hour, by_snapshot_hour, by_window_hour)
 from pricelens.streaming.loads import SOURCED_SNAPSHOT, HistoryAppendSink, SnapshotStoreSink
 
 
@@ -46,7 +49,7 @@ def test_replayed_micro_batches_apply_once(spark, sf001):
     landing = read_responses(spark, table_path(sf001, "search_responses"))
     keyword_map = read_table(spark, sf001, "keyword_map")
 
-    store = ws.by_period("tracked", SOURCED_SNAPSHOT, by_snapshot_hour, seed=table_path(sf001, "tracked_prices"))
+    store = ws.partitioned("tracked", SOURCED_SNAPSHOT, by_snapshot_hour, table_path(sf001, "tracked_prices"))
     sink = SnapshotStoreSink(keyword_map, store, ws.appendable("q", QUARANTINE))
     sink(landing, 0)
     once = rows(store.read(), list(STORE_COLUMNS))
@@ -60,7 +63,7 @@ def test_replayed_micro_batches_apply_once(spark, sf001):
     append(landing, 0)
     assert history.read().count() == n
 
-    dedup = ws.by_period("snapshots", HISTORY, by_snapshot_hour)
+    dedup = ws.partitioned("snapshots", HISTORY, by_hour)
     hist = read_table(spark, sf001, "price_history")
     DedupSink(dedup)(hist, 0)
     first = rows(dedup.read())
@@ -75,6 +78,46 @@ def test_replayed_micro_batches_apply_once(spark, sf001):
     assert rows(mart.read()) == first
 
 
+class Stopped(RuntimeError):
+    pass
+
+
+def test_streams_that_stop_between_two_writes_give_the_batch_answer(spark):
+    """A row that arrives late moves a snapshot from one keyword to another, and the job stops after each write in turn."""
+    def rows_of(*values):
+        return spark.createDataFrame(
+            [{"seq": seq, "id": f"{p}_2026-06-01_{hour:02d}", "dt": datetime(2026, 6, 1, hour), "keyword": keyword,
+              "lprice": price, "product_id": p} for seq, p, hour, keyword, price in values], HISTORY)
+
+    first = rows_of((5, 1, 3, "fan", 100), (6, 2, 3, "fan", 100), (7, 1, 4, "fan", 200), (8, 1, 5, "fan", 200))
+    late = rows_of((1, 1, 4, "lamp", 300), (2, 2, 3, None, 50), (3, 9, 2, "fan", 10))
+
+    def run(stops_after):
+        ws = Workspace(spark)
+        tables = [ws.partitioned("snapshots", HISTORY, by_hour), ws.partitioned("windows", WINDOW_SUMMARY, by_window_hour),
+                  ws.partitioned("flags", WINDOW_ANOMALY, by_window_hour)]
+        DedupSink(*tables)(first, 0)
+        if stops_after is not None:
+            table = tables[stops_after]
+            write = table.replace
+
+            def write_and_stop(df):
+                write(df)
+                raise Stopped
+
+            table.replace = write_and_stop
+            with pytest.raises(Stopped):
+                DedupSink(*tables)(late, 1)
+            table.replace = write
+        DedupSink(*tables)(late, 1)
+        return [sorted(map(str, t.read().collect())) for t in tables[1:]], tables[2].read().filter("keyword is not null")
+
+    expected, flags = run(None)
+    assert sorted((r.keyword, r.window_start.hour, r.avg_price, r.anomal) for r in flags.collect()) == [
+        ("fan", 2, 10, 0), ("fan", 3, 100, 1), ("fan", 5, 200, 0), ("lamp", 4, 300, 0)]
+    assert [run(n)[0] for n in range(3)] == [expected] * 3
+
+
 def test_top_three_listings(spark, sf001):
     got = ingest.top_listings_per_response(spark, sf001, n=3)
     assert got.agg(F.max("position")).first()[0] <= 2

@@ -28,40 +28,22 @@ def test_append_table_reads_seeds_and_segments(spark, tmp_path):
     assert sorted(r.id for r in t.read().collect()) == ["a", "b", "s"]
 
 
-def test_period_table_rewrites_only_touched_periods(spark, tmp_path):
-    seed = str(tmp_path / "seed")
-    frame(spark, [("1_2026-06-01_00", 1), ("2_2026-06-01_01", 1)]).write.parquet(seed)
+def by_hour():
+    return F.substring(F.col("id"), 3, 13)
 
-    def period():
-        return F.substring(F.col("id"), 3, 13)
 
-    t = Workspace(spark).by_period("p", frame(spark, []).schema, period, seed=seed)
+def test_only_touched_partitions_are_read_and_rewritten(spark, tmp_path):
+    seed = str(tmp_path / "seed")
+    frame(spark, [("1_2026-06-01_00", 1), ("2_2026-06-01_01", 1), (None, 7)]).write.parquet(seed)
+    t = Workspace(spark).partitioned("p", frame(spark, []).schema, by_hour, seed)
+    untouched = {f for f in t.read().inputFiles() if "2026-06-01_01" in f}
     touched = frame(spark, [("1_2026-06-01_00", 5), ("3_2026-06-01_00", 5)])
-    t.replace_periods(touched)
-    got = {r.id: r.v for r in t.read().collect()}
-    assert got == {"1_2026-06-01_00": 5, "3_2026-06-01_00": 5, "2_2026-06-01_01": 1}
-    assert {r.id for r in t.read_periods(["2026-06-01_01"]).collect()} == {"2_2026-06-01_01"}
-
-
-def test_period_table_can_empty_a_period(spark):
-    def period():
-        return F.substring(F.col("id"), 3, 13)
-
-    t = Workspace(spark).by_period("e", frame(spark, []).schema, period)
-    t.replace_periods(frame(spark, [("1_2026-06-01_00", 1), ("2_2026-06-01_01", 2)]))
-    t.replace_periods(frame(spark, []), periods=["2026-06-01_00"])
-    assert [r.id for r in t.read().collect()] == ["2_2026-06-01_01"]
-
-
-def test_highest_value_comes_from_the_newest_write(spark):
-    def period():
-        return F.substring(F.col("id"), 3, 13)
-
-    t = Workspace(spark).by_period("h", frame(spark, []).schema, period)
-    assert t.highest("v") is None
-    t.replace_periods(frame(spark, [("1_2026-06-01_00", 9)]))
-    t.replace_periods(frame(spark, [("2_2026-06-01_01", 2)]), highest=t.highest("v"))
-    assert t.highest("v") == 9
-    t.replace_periods(frame(spark, [("3_2026-06-01_02", 10)]), highest=9)
-    assert t.highest("v") == 10
-    assert t.read().columns == ["id", "v"]
+    assert t.partitions_of(touched) == ["2026-06-01_00"]
+    assert t.replace(t.read(["2026-06-01_00"]).filter("v > 1").unionByName(touched)) == 2
+    assert {r.id: r.v for r in t.read().collect()} == {"1_2026-06-01_00": 5, "3_2026-06-01_00": 5, "2_2026-06-01_01": 1, None: 7}
+    one_hour = t.read(["2026-06-01_01"])
+    assert [tuple(r) for r in one_hour.collect()] == [("2_2026-06-01_01", 1)]
+    plan = one_hour._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2026-06-01_01" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert untouched and untouched <= set(t.read().inputFiles())
+    assert Workspace(spark).partitioned("none", frame(spark, []).schema, by_hour, str(tmp_path / "no")).read().count() == 0
