@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import documents, per_text, row_key, stored
-from pricelens.operators.titles import connected_components
 
 #: Matches asked of the first prefix, as a share of the document's shingles.
 FIRST_MATCHES = 1 / 16
@@ -152,6 +151,33 @@ def _comparer(percent: int):
     return compare
 
 
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node, label)``: the lowest node id of each node's component.
+
+    ``nodes`` has a ``node`` column; ``edges`` has ``src, dst``.  Each round
+    takes the lowest label among a node and its neighbours, then jumps each
+    label to its own label; rounds stop when no label changes.
+    """
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        stepped = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        jumped = (
+            stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
+            .select(F.col("s.node").alias("node"),
+                    F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
+        ).checkpoint()
+        changed = jumped.join(labels, ["node", "label"], "left_anti").count()
+        labels = jumped
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return labels
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``row_key``, ``n_shingles``, ``component_id``, ``n_links`` and ``group``.
