@@ -24,7 +24,7 @@ every round so the lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.expressions import title_terms
@@ -67,6 +67,10 @@ def signatures(weights: DataFrame, key: str = "product_id") -> DataFrame:
     return per_doc.join(lowest, "shape").select(key, "sig")
 
 
+#: Steps between 0 and 1 by which blocks of a term's titles are told apart.
+BLOCKS = 20
+
+
 def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
     """Terms of each signature's prefix under the global (rarest first) order.
 
@@ -82,13 +86,28 @@ def _prefixes(vectors: DataFrame, threshold: float) -> DataFrame:
 
 
 def candidate_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """``(sig_a, sig_b)`` that may reach the threshold; every pair that does is among them."""
-    pre = _prefixes(vectors, threshold)
-    a, b = pre.alias("a"), pre.alias("b")
-    most = F.col("a.weight") * F.col("b.weight") + F.col("a.rest") * F.col("b.rest")
+    """``(sig_a, sig_b)`` that may reach the threshold; every pair that does is among them.
+
+    Signatures that share a term are put into blocks by the term's weight and what follows it.  Blocks
+    bound the cosine of their members, so blocks that can't reach the threshold never meet: a term
+    that all titles have, and that weighs little in them, costs a few block pairs instead of all title pairs.
+    """
+    least = F.lit(threshold - _PREFIX_SLACK)
+
+    def most(a: str, b: str) -> Column:
+        """The highest cosine of two rows, or of two blocks."""
+        return F.col(f"{a}.weight") * F.col(f"{b}.weight") + F.col(f"{a}.rest") * F.col(f"{b}.rest")
+
+    pre = _prefixes(vectors, threshold).withColumn(
+        "block", F.struct(*[F.ceil(F.col(c) * BLOCKS).alias(c) for c in ("weight", "rest")])).checkpoint()
+    blocks = pre.select("term", "block").distinct().select("term", "block", *[
+        (F.col(f"block.{c}") / BLOCKS).alias(c) for c in ("weight", "rest")])
+    meeting = blocks.alias("x").join(blocks.alias("y"), "term").filter(most("x", "y") >= least).select(
+        "term", F.col("x.block").alias("block"), F.col("y.block").alias("other"))
+    a, b = pre.join(meeting, ["term", "block"]).alias("a"), pre.alias("b")
     return (
-        a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.sig") < F.col("b.sig"))
-               & (most >= F.lit(threshold - _PREFIX_SLACK)))
+        a.join(b, (F.col("a.term") == F.col("b.term")) & (F.col("a.other") == F.col("b.block"))
+               & (F.col("a.sig") < F.col("b.sig")) & (most("a", "b") >= least))
         .select(F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")).distinct()
     )
 
@@ -133,31 +152,37 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.8, key: str = "product_i
     return across.unionByName(same)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _both(df: DataFrame, names: tuple[str, str], *pairs: tuple[str, str]) -> DataFrame:
+    """A row for each of the ``pairs`` of columns, under the same two names."""
+    return df.select(F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(pair, names)]) for pair in pairs])))
+
+
+def _equal_sets(a: DataFrame, b: DataFrame) -> bool:
+    return a.count() == b.count() and a.join(b, a.columns, "left_anti").isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)``: the lowest node id of each node's component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src, dst``.  Each round
-    takes the lowest label among a node and its neighbours, then jumps each
-    label to its own label; rounds stop when no label changes.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src, dst``.  Two steps alternate until no link
+    changes: each node links its higher neighbours to the lowest node around it, then its
+    lower neighbours and itself to the lowest of those.  Chains shrink by a factor each time, links never
+    become more than there were at first, and what remains links every node to its label.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        stepped = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            stepped.alias("s").join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"),
-                    F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        ).checkpoint()
-        changed = jumped.join(labels, ["node", "label"], "left_anti").count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+    links = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).filter(
+        "high > low").distinct().checkpoint()
+    while True:
+        around = _both(links, ("node", "other"), ("high", "low"), ("low", "high"))
+        lowest = around.groupBy("node").agg(F.least("node", F.min("other")).alias("lowest"))
+        higher = around.filter("other > node").join(lowest, "node").select(
+            F.col("other").alias("high"), F.col("lowest").alias("low")).distinct().checkpoint()
+        lowest = higher.groupBy("high").agg(F.min("low").alias("lowest"))
+        lower = _both(higher.join(lowest, "high"), ("high", "low"), ("low", "lowest"), ("high", "lowest")).filter(
+            "high > low").distinct().checkpoint()
+        if _equal_sets(lower, links):
+            return nodes.join(links.withColumnRenamed("high", "node"), "node", "left").select(
+                "node", F.coalesce("low", "node").alias("label"))
+        links = lower
 
 
 def title_clusters(docs: DataFrame, threshold: float = 0.8, key: str = "product_id",

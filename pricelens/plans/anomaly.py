@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.expressions import rounded_mean
+from pricelens.functions.expressions import rounded_mean, shift_hours, truncate_time
 from pricelens.operators import anomaly, series, summaries
 from pricelens.sources.tables import read_table
 
@@ -25,6 +25,36 @@ def keyword_anomalies_of(obs: DataFrame, threshold: float = 0.05) -> DataFrame:
     return flagged.withColumnRenamed("dt", "id").select(*ANOMALY_COLUMNS)
 
 
+def anomaly_causes(obs: DataFrame, confirmed_at: float = 0.05) -> DataFrame:
+    """Splits the change of each anomaly into price moves and a changed choice of products.
+
+    ``price_effect`` is what products listed in both hours add to ``avg_change``; the rest comes from
+    products that entered or left.  ``confirmed``: those products' prices alone moved by ``confirmed_at`` or more.
+    """
+    listed = obs.filter(F.col("keyword").isNotNull()).select("keyword", "dt", "seq", "product_id", "lprice").checkpoint()
+    flagged = keyword_anomalies_of(listed).filter("anomal = 1").select(
+        "id", "keyword", F.to_timestamp_ntz("id", F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts")).checkpoint()
+    at = ["keyword", "ts"]
+    timed = listed.withColumn("ts", truncate_time("dt", "second"))
+    earlier = timed.withColumn("ts", shift_hours("ts", 1)).join(flagged, at, "left_semi")
+    before = earlier.groupBy(*at).agg(F.avg("lprice").alias("old_mean"))
+    old = earlier.filter("product_id is not null").groupBy(*at, "product_id").agg(F.min_by("lprice", "seq").alias("old_price"))
+    moved = timed.join(flagged, at).join(old, [*at, "product_id"], "left").groupBy(*at, "id").agg(
+        F.avg("lprice").alias("mean"), F.count(F.lit(1)).alias("listings"), F.count("old_price").alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("old_price").isNotNull(), F.col("lprice"))), F.lit(0)).alias("now"),
+        F.coalesce(F.sum("old_price"), F.lit(0)).alias("old"))
+    change = F.abs(F.col("now") - F.col("old")).cast("double")
+    return moved.join(before, at).select(
+        "id", "keyword", (F.col("mean") - F.col("old_mean")).alias("avg_change"), "listings", "kept",
+        ((F.col("now") - F.col("old")) / F.col("listings")).alias("price_effect"),
+        ((F.col("old") != 0) & (change >= F.lit(confirmed_at) * F.col("old"))).alias("confirmed"))
+
+
+def keyword_anomaly_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did prices really move at each keyword anomaly, or did the search list other products?"""
+    return anomaly_causes(series.hourly_series(read_table(spark, data_dir, "price_history")))
+
+
 def keyword_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.keyword_price_summary(read_table(spark, data_dir, "tracked_prices")).select(*SUMMARY_COLUMNS)
 
@@ -91,3 +121,20 @@ SELECT keyword, day, keyword_type,
        (SELECT CAST(sum(anomal) AS BIGINT) FROM flags
         WHERE flags.keyword = days.keyword AND CAST(flags.id[:10] AS DATE) = days.day) AS anomalies
 FROM days"""
+
+
+KEYWORD_ANOMALY_CAUSES_SQL = "WITH flags AS (" + HISTORY_KEYWORD_ANOMALIES_SQL + """),
+listed AS (
+  SELECT keyword, date_trunc('second', dt) AS polled, seq, product_id, lprice FROM price_history
+  WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+compared AS (
+  SELECT f.id, f.keyword, n.lprice, strptime(f.id, '%Y-%m-%d %H:%M:%S') - INTERVAL 1 HOUR AS earlier,
+         (SELECT first(o.lprice ORDER BY o.seq) FROM listed o
+          WHERE o.keyword = n.keyword AND o.product_id = n.product_id AND o.polled = n.polled - INTERVAL 1 HOUR) AS old
+  FROM flags f JOIN listed n ON n.keyword = f.keyword AND n.polled = strptime(f.id, '%Y-%m-%d %H:%M:%S')
+  WHERE f.anomal = 1)
+SELECT id, keyword,
+       avg(lprice) - (SELECT avg(o.lprice) FROM listed o WHERE o.keyword = compared.keyword AND o.polled = earlier) AS avg_change,
+       count(*) AS listings, count(old) AS kept, coalesce(sum(lprice - old), 0) / count(*) AS price_effect,
+       coalesce(abs(sum(lprice - old)) >= 0.05::DOUBLE * sum(old) AND sum(old) > 0, false) AS confirmed
+FROM compared GROUP BY id, keyword, earlier"""

@@ -29,7 +29,7 @@ def dedup_batch(summaries: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def refresh_mart_with_dedup(history: DataFrame, mart: VersionedTable, threshold: float = 0.8):
     """Mart refresh with the near-duplicate stage between summary and upsert."""
-    return mart_plans.refresh_mart(history, mart, dedup_batch(mart_plans.mart_batch(history), threshold))
+    return mart_plans.refresh_mart(mart, dedup_batch(mart_plans.mart_batch(history), threshold))
 
 
 # -- queries over a data folder ------------------------------------------------------------

@@ -1,6 +1,7 @@
-"""What the stored history says in hindsight: price periods, past alerts and past buy signals.
+"""What the stored history says in hindsight: price periods, past alerts, past buy signals and usual prices.
 
-All jobs read one observation per product and hour, in the order ``(dt, seq)``.
+Jobs read one observation per product and hour, in the order ``(dt, seq)``; usual prices
+weigh every row by the time it held.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 
 from pricelens.functions.expressions import pct_change
 from pricelens.operators import series, summaries
+from pricelens.plans import mart
 from pricelens.sources.tables import Workspace, read_table
 
 PERIODS = T.StructType([
@@ -87,6 +89,38 @@ def backtest(obs: DataFrame, min_points: int = 12, near_min: float = 1.05, max_p
     )
 
 
+def genuine_drops(history: DataFrame, ratio: float = 0.8) -> DataFrame:
+    """Products far below their peak, and whether they are as far below what they usually cost.
+
+    ``usual_price`` is the lowest price at or under which the product sold for half of the time.  Blank (zero)
+    prices are ignored.  ``low_since`` is when it fell to its last price or less, to stay there.
+    """
+    sold = summaries.with_product(history).filter("lprice > 0").select("product_id", "dt", "seq", "lprice")
+    alerted = mart.below_peak(history, ratio, ignore_zero_prices=True).select(
+        "product_id", "last_price", "min_price", "max_price").checkpoint()
+    rows = sold.join(alerted.select("product_id", "last_price"), "product_id")
+
+    # Of rows at one time only the last holds for any time, so a product has one row per poll time here.
+    shown = rows.groupBy("product_id", "dt").agg(F.max_by("lprice", "seq").alias("price"))
+    until = F.lead("dt").over(Window.partitionBy("product_id").orderBy("dt"))
+    held = shown.withColumn("held", F.coalesce(F.timestamp_diff("MICROSECOND", F.col("dt"), until), F.lit(0))).groupBy(
+        "product_id", "price").agg(F.sum("held").alias("held"))
+    product = Window.partitionBy("product_id")
+    usual = (
+        held.withColumn("up_to", F.sum("held").over(product.orderBy("price"))).withColumn("all", F.sum("held").over(product))
+        .filter("all > 0 and 2 * up_to >= all").groupBy("product_id").agg(F.min("price").alias("usual_price"))
+    )
+    place = F.struct("dt", "seq")
+    dearer = rows.filter("lprice > last_price").groupBy("product_id").agg(F.max(place).alias("dearer"))
+    since = rows.join(dearer, "product_id", "left").filter(F.col("dearer").isNull() | (place > F.col("dearer"))).groupBy(
+        "product_id").agg(F.min("dt").alias("low_since"))
+    usual_price = F.coalesce("usual_price", "min_price")  # all rows at one time: none of them held
+    return alerted.join(since, "product_id").join(usual, "product_id", "left").withColumn("usual_price", usual_price).select(
+        "product_id", "last_price", "max_price", "usual_price",
+        ((F.col("usual_price") - F.col("last_price")) / F.col("usual_price") * 100).alias("below_usual_pct"), "low_since",
+        (F.col("last_price").cast("double") <= F.col("usual_price").cast("double") * F.lit(float(ratio))).alias("genuine"))
+
+
 # -- queries over a data folder ------------------------------------------------------------
 
 
@@ -94,6 +128,11 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.with_product(series.hourly_series(read_table(spark, data_dir, "price_history")))
 
 
+def genuine_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which price-drop alerts are real deals, and which only compare with a short-lived peak."""
+    return genuine_drops(read_table(spark, data_dir, "price_history"))
+
+
 def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history compacted into a table of price periods, in which any past price can be looked up."""
     table = Workspace(spark).versioned("price_periods", PERIODS)
@@ -155,3 +194,26 @@ FROM (SELECT *, (SELECT min(lprice) FROM observed later
                  WHERE later.product_id = signals.product_id AND later.n > signals.n
                    AND later.dt <= signals.dt + INTERVAL 24 HOUR) AS next_min_price
       FROM signals)"""
+
+
+# A price's share of time is summed anew for every price of the product.
+GENUINE_PRICE_DROPS_SQL = """
+WITH alerted AS (""" + mart.PRODUCTS_BELOW_PEAK_IGNORE_ZERO_SQL + """),
+sold AS (
+  SELECT product_id, dt, seq, lprice, last_price,
+         epoch_us(lead(dt, 1, dt) OVER series) - epoch_us(dt) AS held, row_number() OVER series AS n
+  FROM price_history JOIN (SELECT product_id, last_price FROM alerted) USING (product_id)
+  WHERE lprice > 0 WINDOW series AS (PARTITION BY product_id ORDER BY dt, seq)),
+usual AS (
+  SELECT product_id, min(p.lprice) AS usual_price
+  FROM (SELECT DISTINCT product_id, lprice FROM sold) p
+  WHERE 2 * (SELECT sum(held) FROM sold s WHERE s.product_id = p.product_id AND s.lprice <= p.lprice)
+        >= (SELECT sum(held) FROM sold s WHERE s.product_id = p.product_id)
+  GROUP BY product_id),
+lows AS (
+  SELECT product_id, min(dt) AS low_since FROM sold s
+  WHERE n > (SELECT coalesce(max(n), 0) FROM sold d WHERE d.product_id = s.product_id AND d.lprice > d.last_price)
+  GROUP BY product_id)
+SELECT product_id, last_price, max_price, usual_price, (usual_price - last_price) / usual_price * 100 AS below_usual_pct,
+       low_since, last_price <= usual_price * 0.8::DOUBLE AS genuine
+FROM alerted JOIN usual USING (product_id) JOIN lows USING (product_id)"""

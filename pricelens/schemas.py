@@ -79,10 +79,14 @@ KEYWORD_ANOMALY = _struct(("id", S), ("keyword", S), ("avg_price", L), ("min_pri
 # Outbox of chat messages: one JSON payload per message.
 OUTBOX = _struct(("kind", S), ("key", S), ("text", S), ("payload", S), ("written_at", TS))
 
+# Scheduled runs and the requests each made.
+POLL_RUNS = _struct(("run_id", L), ("run_at", TS), ("requests", T.ArrayType(_struct(("keyword", S), ("fetched_at", TS)))))
+
 TABLE_SCHEMAS = {
     "search_responses": LANDING,
     "price_history": HISTORY,
     "tracked_prices": SNAPSHOT,
     "mart_products": MART,
     "keyword_map": KEYWORD_MAP,
+    "poll_runs": POLL_RUNS,
 }

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("search_responses", "price_history", "tracked_prices", "mart_products", "keyword_map")
+TABLES = ("search_responses", "price_history", "tracked_prices", "mart_products", "keyword_map", "poll_runs")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,26 @@ def test_matches_sql(spark, data_root, job, sql, folder):
     assert_same(job(spark, d), sql, d)
 
 
+def test_components_of_chains_stars_and_random_links(spark):
+    rng = random.Random(8)
+    chain = [(i, i + 1) for i in range(1000, 1400)]
+    shuffled = rng.sample(range(2000, 2300), 300)
+    edges = chain + list(zip(shuffled, shuffled[1:])) + [(5000, i) for i in range(5001, 5300)] + [(7, 7)]
+    edges += [(rng.randrange(300), rng.randrange(300)) for _ in range(180)]
+    label = {n: n for n in [*range(300), *(n for e in edges for n in e)]}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in edges:
+            low = min(label[a], label[b])
+            changed |= label[a] != label[b]
+            label[a] = label[b] = low
+    nodes = spark.createDataFrame([(n,) for n in label], "node bigint")
+    found = titles.connected_components(nodes, spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted(label.items())
+    assert titles.connected_components(nodes.limit(0), spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
+
+
 def test_transitive_clusters(spark):
     # Five made-up titles: 1~2 and 2~3 are similar, 1 and 3 are not, so the
     # cluster {1, 2, 3} exists only through 2; 4 stands alone; 5 has no terms.
