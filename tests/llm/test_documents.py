@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,19 +173,27 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
     assert mixed.columns == odd_docs.columns and mixed.count() > 0 and mixing.mix_documents(no_docs).count() == 0
 
 
-def test_automaton_finds_the_longest_matches():
-    words = ["abab", "banana", "bandana", "cab"]
-    automaton = language.SuffixAutomaton(words)
+def test_phrases_are_the_longest_matches_across_words():
+    texts = [b"abab banana ", b"bandana cab "]
+    count = language.PhraseCounter(language.SuffixAutomaton(texts))
 
-    def phrases(word):
-        count = 0
-        while word:
-            longest = max((n for n in range(1, len(word) + 1) if any(word[:n] in w for w in words)), default=1)
-            count, word = count + 1, word[longest:]
-        return count
+    def phrases(text):
+        found = 0
+        while text:
+            longest = max((n for n in range(1, len(text) + 1) if any(text[:n] in t for t in texts)), default=1)
+            found, text = found + 1, text[longest:]
+        return found
 
-    for word in ["", "a", "x", "abx", "anandab", "bananabandana", "xxcabab", "ddnx", "nanab"]:
-        assert automaton.phrases(word) == phrases(word), word
+    samples = [b"a", b"x", b"abx", b"b ban", b"anandab", b"banana bandana", b"xxc abab", b"ddnx", b"nana cab cab ", b"\xc3\xa9a"]
+    stretches = np.frombuffer(b"".join(s.ljust(20, b"\xff") for s in samples), np.uint8).reshape(-1, 20).T
+    assert count(stretches).tolist() == [phrases(s) for s in samples]
+
+
+def test_long_texts_cost_what_their_stretches_cost():
+    model = language.LanguageModel({"x": [b"the house and the garden "], "y": [b"das haus und der garten "]})
+    long = b"the garden and der garten " * 100
+    parts = [long[i:i + language.STRETCH] for i in range(0, len(long), language.STRETCH)]
+    assert np.allclose(model.costs([b"a ", long, b"das "])[1], model.costs(parts).sum(axis=0))
 
 
 def test_languages_of_held_out_documents(spark, sf001, odd_docs, no_docs):
@@ -202,7 +211,7 @@ def test_labels_without_letters_and_words_late_in_a_text(spark):
     rows = [(i, "1 2 3 | " * 600 + f"the house and the garden {i}", "en") for i in range(5)]
     rows += [(10 + i, f"das Haus und der Garten {i}", "de") for i in range(5)] + [(20 + i, f"{i} | 17 | 4.5", "zxx") for i in range(5)]
     references = language.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
-    assert {lang: set(words) for lang, words in references.items()} == {
+    assert {lang: set(b"".join(texts).decode().split()) for lang, texts in references.items()} == {
         "en": {"the", "house", "and", "garden"}, "de": {"das", "haus", "und", "der", "garten"}}
     model = language.LanguageModel(references | {"und": []})
-    assert model.predict("the garden")[0] == "en" and model.predict("der Garten")[0] == "de"
+    assert model.predict(["the garden", None, "der Garten"])[0] == ["en", "und", "de"]
