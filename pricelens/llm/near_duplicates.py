@@ -6,10 +6,11 @@ first common shingles lie within the first ``n - ceil(threshold * n) + m`` of
 each (``n`` being a document's own number).  So a longer prefix asks for more
 matches, costs more and rules out more.
 
-The join starts with short prefixes for all documents.  Only where the matches
-leave a document with possible partners does its prefix grow, in the end to its
-whole set.  What is left is close to the true groups, which are then compared
-exactly, in blocks of bounded size.  A group of many copies thus costs
+The join starts with short prefixes for all documents, which rule out most of them.
+For the rest it counts how many documents share each shingle, estimates from that
+what each length of prefix would cost, and gives every document the cheapest one.
+Documents without the matches that their length asks for are out.  What is left is close
+to the true groups, which are then compared exactly, in blocks of bounded size.  A group of many copies thus costs
 comparisons but never a row per pair: each block returns a row per document.
 
 Shingles are 64-bit hashes and ordered by them.  Documents with equal sets form
@@ -28,6 +29,8 @@ from pricelens.llm.common import documents, per_text, row_key, stored
 
 #: Matches asked of the first prefix, as a share of the document's shingles.
 FIRST_MATCHES = 1 / 16
+#: Comparing two documents costs as much as reading so many entries of the lists of a shingle's documents.
+COMPARISON = 10
 #: Documents compared with each other in one piece of work.
 BLOCK = 1000
 #: Below this many, the keys of possible duplicates go to every task; else their texts are shuffled.
@@ -93,6 +96,44 @@ def _with_matches(sets: DataFrame, least: Column) -> DataFrame:
     return tokens.join(shared, "token")
 
 
+def _costed_prefixes(matches: DataFrame) -> DataFrame:
+    """``(class, token, asked, first)``: of each class's whole set, the prefix that promises the least work.
+
+    Tokens are in order of rarity.  A class has ``spare`` more of them than a link needs, so the first ``m``
+    tokens that it has in common with a partner are among its first ``spare + m``.  Asking for ``m`` matches thus means
+    reading the sharers of ``spare + m`` tokens, of which at most one in ``m`` is a candidate to compare.
+    ``asked`` is the ``m`` of least cost, and ``first`` marks the tokens that one match needs.
+    """
+    own = Window.partitionBy("class")
+    by_rarity = own.orderBy("sharers", "token")
+    asked = F.col("place") - F.col("spare")
+    cost = F.col("read") * (1 + COMPARISON / asked)
+    return (
+        matches.withColumn("spare", F.count(F.lit(1)).over(own) - F.col("least")).filter("spare >= 0")
+        .withColumn("place", F.row_number().over(by_rarity))
+        .withColumn("read", F.sum(F.col("sharers") - 1).over(by_rarity.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("best", F.min(F.when(asked > 0, F.struct(cost.alias("cost"), asked.alias("asked")))).over(own))
+        .filter("place <= spare + best.asked")
+        .select("class", "token", F.col("best.asked").alias("asked"), (asked <= 1).alias("first"))
+    )
+
+
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """``(class, token)``: where classes meet that have enough matches in their prefixes.
+
+    Two linked classes have as many prefix tokens in common as the one that asks for fewer does.  So
+    a class stays if, for some ``m`` up to what it asks, ``m`` of its tokens are shared with classes that ask for ``m`` or fewer.
+    """
+    shared = prefixes.groupBy("token").agg(F.count(F.lit(1)).alias("sharers"), F.min("asked").alias("fewest")).filter("sharers > 1")
+    own = Window.partitionBy("class")
+    return (
+        prefixes.join(shared, "token")
+        .withColumn("matches", F.row_number().over(own.orderBy("fewest", "token")))
+        .withColumn("enough", F.max(F.col("matches") >= F.col("fewest")).over(own))
+        .filter("enough and first").select("class", "token")
+    )
+
+
 def _linked(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of ``a`` and ``b`` reach the threshold, as a matrix."""
     common = np.intersect1d(np.concatenate(a), np.concatenate(b))
@@ -211,14 +252,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
         .select("class", "copies", per_text(lambda: Shingler(words), "array<bigint>", "text").alias("tokens"))
         .withColumn("n", F.size("tokens")), "shingle-sets")
 
-    # Whole sets: a class meets its partners at its rarest common shingles.
-    needed = F.ceil(F.col("n") * percent / 100)
-    by_rarity = Window.partitionBy("class").orderBy("sharers", "token")
-    meetings = stored(
-        _with_matches(sets.dropDuplicates(["class"]), needed)
-        .withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("class")))
-        .withColumn("place", F.row_number().over(by_rarity))
-        .filter("found >= least and place <= found - least + 1").select("class", "token"), "shingle-meetings")
+    prefixes = stored(_costed_prefixes(_with_matches(sets.dropDuplicates(["class"]), F.ceil(F.col("n") * percent / 100))),
+                      "shingle-prefixes")
+    meetings = stored(_meetings(prefixes), "shingle-meetings")
     hosts = meetings.groupBy("token").agg(F.min("class").alias("host"))
     near = meetings.join(hosts, "token").filter("class != host").select(
         F.col("class").alias("src"), F.col("host").alias("dst")).distinct()

@@ -127,6 +127,19 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, words, percent):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, words, percent)
 
 
+def test_near_duplicates_amid_common_passages_match_all_pairs(spark):
+    passages = [prose(100 + i, 30).split() for i in range(3)]
+    rows = []
+    for i in range(90):
+        own = prose(i // 3, 20 + 25 * (i % 5 == 0)).split()
+        own[i % 20] = f"edit{i % 2}"
+        rows.append((i, " ".join(passages[i % 2] * (i % 4 > 0) + own + passages[2])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.group_near_duplicates(docs, 2, 80).select("doc_id", "n_shingles", "component_id", "n_links")
+    expected = brute_force(rows, 2, 80)
+    assert sorted(map(tuple, found.collect())) == expected and 10 < sum(r[3] > 0 for r in expected) < 90
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     found = near_duplicates.group_near_duplicates(odd_docs)
     assert found.count() == odd_docs.count() and near_duplicates.group_near_duplicates(no_docs).count() == 0
