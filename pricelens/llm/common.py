@@ -16,6 +16,8 @@ from pricelens.sources.tables import Workspace, read_table
 #: What separates words: the space and the characters from tab to carriage return.
 #: ``bytes.split()`` splits on exactly these.
 SPACES = b" \t\n\x0b\x0c\r"
+#: Lets Spark delete a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -64,11 +66,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once into the folder the cluster shares, and read it from there.
 
     What several later steps read is then computed once, and a lost executor
-    cannot change it.
+    cannot change it.  Nothing reads the shuffle files of the write again, so they go at once.
     """
-    path = Workspace(df.sparkSession).path(name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = Workspace(spark).path(name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_key(*columns: str) -> Column:
