@@ -9,9 +9,12 @@ whose partition key is the snapshot id.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.operators.summaries import ATTRIBUTE_COLUMNS
 from pricelens.operators.writes import keep_first
 
 
@@ -71,6 +74,20 @@ def trailing_window(changes: DataFrame, hours: int = 24) -> DataFrame:
     return recent.filter(F.col("dt") > recent.agg(F.max("dt")).scalar() - span)
 
 
+def latest_change(obs: DataFrame) -> datetime | None:
+    """When any product's price last had a defined change; trailing windows end there."""
+    changes = price_changes(obs.select("product_id", "dt", "seq", "lprice"))
+    return changes.filter("defined").agg(F.max("dt")).first()[0]
+
+
+def thinned(obs: DataFrame) -> DataFrame:
+    """Each product's last row under each of its descriptions.
+
+    Of rows older than the trailing window this is all that buy signals need: the price before the window and the descriptions.
+    """
+    return keep_first(obs, ["product_id", *ATTRIBUTE_COLUMNS], [F.col("dt").desc(), F.col("seq").desc()])
+
+
 def moving_average(window_rows: DataFrame, n: int = 12) -> DataFrame:
     """Position ``n`` inside the product's window rows and the mean of the last
     ``n`` rows (null until there are ``n``)."""

@@ -280,12 +280,18 @@ class PartitionedTable:
         """Whether the first write, which is a static one and leaves this mark, is complete."""
         return self._fs.exists(join_path(self.root, _SUCCESS))
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table, or those of its partitions; the others' files aren't opened."""
+    def read(self, partitions: Sequence[str] | None = None, since: str | None = None, before: str | None = None) -> DataFrame:
+        """The table, or those of its partitions, also by a range of names; the others' files aren't opened."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
         table = self.spark.read.schema(T.StructType([*self.schema, T.StructField(self.COLUMN, T.StringType())])).parquet(self.root)
-        return (table if partitions is None else table.filter(F.col(self.COLUMN).isin(*partitions))).drop(self.COLUMN)
+        if partitions is not None:
+            table = table.filter(F.col(self.COLUMN).isin(*partitions))
+        if since is not None:
+            table = table.filter(F.col(self.COLUMN) >= since)
+        if before is not None:
+            table = table.filter(F.col(self.COLUMN) < before)
+        return table.drop(self.COLUMN)
 
     def partitions_of(self, df: DataFrame) -> list[str]:
         """The partitions that ``df`` has rows for (bounded by the time span a batch covers)."""

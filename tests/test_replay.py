@@ -1,18 +1,19 @@
 """Reruns and replays: applying the same batch twice gives the same tables."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import responses, summaries
 from pricelens.plans import ingest
-from pricelens.schemas import HISTORY, MART, QUARANTINE, STORE_COLUMNS
+from pricelens.plans.buy_timing import buy_signals
+from pricelens.schemas import HISTORY, MART, QUARANTINE, SIGNALS, SNAPSHOT, STORE_COLUMNS
 from pricelens.sources.landing import read_responses
 from pricelens.sources.tables import Workspace, read_table, table_path
 from pricelens.streaming.history import (
-    WINDOW_ANOMALY, WINDOW_SUMMARY, DedupSink, MartSink, by_hour, by_snapshot_hour, by_window_hour)
+    PAST, WINDOW_ANOMALY, WINDOW_SUMMARY, DedupSink, MartSink, SignalSink, by_hour, by_snapshot_hour, by_window_hour)
 from pricelens.streaming.loads import SOURCED_SNAPSHOT, HistoryAppendSink, SnapshotStoreSink
 
 
@@ -127,3 +128,37 @@ def test_top_three_listings(spark, sf001):
     sizes = parsed.groupBy("keyword", "fetched_at").agg(F.least(F.count(F.lit(1)), F.lit(3)).alias("want"))
     assert per.join(sizes, ["keyword", "fetched_at"]).filter(F.col("count") != F.col("want")).count() == 0
     assert per.count() == sizes.count()
+
+
+def test_buy_signals_of_a_stream_read_the_last_day_and_equal_those_of_the_whole_store(spark):
+    """Prices and titles made up for the test, over three days; snapshots also arrive late, change, and are taken back."""
+    def polls(hours, price=lambda p, h: 1000 - 7 * (h % 24) - p, products=range(1, 5), seq=0):
+        start = datetime(2026, 6, 1)
+        return spark.createDataFrame(
+            [{"id": f"{p}_{at:%Y-%m-%d_%H}", "dt": at, "product_id": p, "lprice": price(p, h), "seq": seq + 10 * h + p,
+              "title": f"fan {p} {h // 12 if p % 2 else None}", "keyword": "fan"}
+             for h in hours for at in [start + timedelta(hours=h)] for p in products if h % 10 or p != 2], SNAPSHOT)
+
+    ws = Workspace(spark)
+    store = ws.partitioned("tracked", SNAPSHOT, by_snapshot_hour)
+    signals, past = ws.versioned("signals", SIGNALS), ws.versioned("past", PAST)
+    sink = SignalSink(store, signals, past)
+    batches = [
+        polls(range(0, 40)), polls([40]),
+        polls([41]).unionByName(polls([3, 10], lambda p, h: 5, [1, 9], seq=5000)),  # late, one in place of a stored one
+        polls(range(42, 55)),
+        polls(range(30, 55), lambda p, h: 0, seq=9000),  # no defined change is left in the last day
+    ]
+    found = 0
+    for n, batch in enumerate(batches):
+        for _ in range(2 if n == 2 else 1):
+            sink(batch, n)
+        expected = rows(buy_signals(store.read()))
+        assert rows(signals.read()) == expected
+        found += len(expected)
+        if n == 1:
+            since = past.read().first().until
+            assert since == "2026-06-01_16" and past.read().count() < 12
+            plan = store.read(since=since)._jdf.queryExecution().executedPlan().toString()
+            assert f">= {since}" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert found
