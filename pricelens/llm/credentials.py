@@ -6,25 +6,25 @@ digits are candidates.  A convolutional network reads the characters of each
 candidate and around it, a long one in overlapping windows, and says how likely
 it holds a secret; those that reach its threshold become spans of kind ``likely``.
 
-The network learns from labelled findings.  On a part it hasn't seen, its output
-is calibrated to probabilities and the threshold set as high as the asked
-recall allows.
+The network learns from the pattern findings of all documents.  Their windows are
+dealt into parts of bounded size; each part trains a copy of the network, and the mean of
+the copies starts the next round.  On windows it hasn't seen, its output is calibrated to
+probabilities and the threshold set as high as the asked recall allows.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import documents, per_text, span_digest, span_text
+from pricelens.llm.common import documents, per_text, span_digest, span_text, stored
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "likely")
@@ -45,8 +45,10 @@ BEFORE, INSIDE, AFTER = 24, 40, 8
 STEP = INSIDE // 2
 WIDTH = BEFORE + INSIDE + AFTER
 RECALL = 0.99
-#: Documents to learn from: some that name a secret, some that don't.
-SAMPLE_DOCUMENTS = 2000
+#: Windows that train one copy of the network, how often the copies are averaged, and their passes in between.
+PART, ROUNDS, PASSES = 4096, 10, 6
+#: Outputs of the network are counted in steps of 1/64, up to this size.
+STEPS, LARGEST = 64, 60
 
 Span = tuple[str, int, int]
 
@@ -138,8 +140,11 @@ class Network:
         blocks = [codes[i:i + self.BLOCK] for i in range(0, len(codes), self.BLOCK)]
         return np.concatenate([self._forward(block)[2] @ self.output for block in blocks])
 
+    def chances(self, logits: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * logits + self.shift, -30, 30)))
+
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.logits(codes) + self.shift, -30, 30)))
+        return self.chances(self.logits(codes))
 
     def step(self, codes: np.ndarray, truth: np.ndarray, weights: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the logistic loss."""
@@ -154,8 +159,36 @@ class Network:
         for channel, gradient in enumerate(letters.T):
             self.letters[:, channel] -= rate * np.bincount(chosen.ravel(), gradient, len(self.letters))
 
-
-def train(codes: np.ndarray, truth: np.ndarray, recall: float = RECALL, rounds: int = 60, seed: int = 0) -> Network | None:
+    def fit(self, codes: np.ndarray, truth: np.ndarray, share: float, passes: int, rng: np.random.Generator) -> None:
+        """Gradient descent in small batches; ``share`` is that of secrets, and both kinds count alike."""
+        weights = np.where(truth > 0, 1 / (2 * share), 1 / (2 * (1 - share)))
+        for _ in range(passes):
+            for part in np.array_split(rng.permutation(len(codes)), max(1, len(codes) // 64)):
+                self.step(codes[part], truth[part], weights[part], 0.5)
+
+    def calibrate(self, logits: np.ndarray, truth: np.ndarray, counts: np.ndarray, recall: float) -> None:
+        """Logistic regression of the truth on the output, and the threshold; each row stands for ``counts`` windows."""
+        shares = counts / counts.sum()
+        for _ in range(500):
+            error = shares * (self.chances(logits) - truth)
+            self.slope = max(0.01, self.slope - 0.05 * float((error * logits).sum()))
+            self.shift -= 0.05 * float(error.sum())
+        order = np.argsort(logits)
+        order = order[truth[order] > 0]
+        upto = np.cumsum(counts[order])
+        lowest = logits[order[np.searchsorted(upto, int((1 - recall) * upto[-1]), side="right")]]
+        self.threshold = float(self.chances(lowest))
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.letters.ravel(), self.filters.ravel(), self.output])
+
+    def with_weights(self, weights: np.ndarray) -> Network:
+        letters, filters, output = np.split(weights, np.cumsum([self.letters.size, self.filters.size]))
+        return Network(letters.reshape(self.letters.shape), filters.reshape(self.filters.shape), output)
+
+
+def train(codes: np.ndarray, truth: np.ndarray, recall: float = RECALL, rounds: int = 60,
+          seed: int = 0) -> Network | None:
     """A calibrated network from candidate windows and whether each is a secret; None without both kinds."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(truth))
@@ -163,18 +196,9 @@ def train(codes: np.ndarray, truth: np.ndarray, recall: float = RECALL, rounds:
     held = np.arange(len(truth)) % 4 == 0
     if min(truth[held].sum(), (1 - truth[held]).sum(), truth[~held].sum(), (1 - truth[~held]).sum()) < 1:
         return None
-    network, own, known = Network.fresh(rng), codes[~held], truth[~held]
-    weights = np.where(known > 0, len(known) / (2 * known.sum()), len(known) / (2 * (1 - known).sum()))
-    for _ in range(rounds):
-        for part in np.array_split(rng.permutation(len(own)), max(1, len(own) // 64)):
-            network.step(own[part], known[part], weights[part], 0.5)
-    logits = network.logits(codes[held])
-    for _ in range(500):  # logistic regression of the truth on the output
-        error = 1 / (1 + np.exp(-np.clip(network.slope * logits + network.shift, -30, 30))) - truth[held]
-        network.slope = max(0.01, network.slope - 0.05 * float((error * logits).mean()))
-        network.shift -= 0.05 * float(error.mean())
-    positive = np.sort(network.probabilities(codes[held][truth[held] > 0]))
-    network.threshold = float(positive[int((1 - recall) * len(positive))])
+    network = Network.fresh(rng)
+    network.fit(codes[~held], truth[~held], truth[~held].mean(), rounds, rng)
+    network.calibrate(network.logits(codes[held]), truth[held], np.ones(held.sum()), recall)
     return network
 
 
@@ -201,31 +225,62 @@ def labelled_windows(text: str | None) -> list[tuple[bytes, bool]]:
     return out
 
 
-def sample_texts(docs: DataFrame, text_column: str = "text", size: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``size`` different texts that name a secret and as many that don't: those of lowest hash, with their copies.
+def all_windows(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``(codes, secret, held)``: the different labelled windows of all texts; a quarter is held back from training."""
+    windows = per_text(lambda: labelled_windows, "array<struct<codes binary, secret boolean>>", text_column)
+    return docs.select(F.explode(windows).alias("w")).select("w.*").distinct().withColumn(
+        "held", F.pmod(F.xxhash64("codes", F.lit("held")), F.lit(4)) == 0)
+
+
+def as_codes(windows: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WIDTH)
+
 
-    Only hashes are sorted; texts stay where they are.
+def _fitter(start: Network, share: float, seed: tuple[int, int]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        """The weights of a copy of the network after some passes over one part."""
+        rows = rows.sort_values(["codes", "secret"])
+        own = start.with_weights(start.weights())
+        own.fit(as_codes(rows["codes"]), rows["secret"].to_numpy(float), share, PASSES,
+                np.random.default_rng([*seed, int(rows["part"].iloc[0])]))
+        return pd.DataFrame({"place": np.arange(len(own.weights())), "weight": own.weights()})
+
+    return fitted
+
+
+def learn(docs: DataFrame, text_column: str = "text", recall: float = RECALL, seed: int = 0) -> Network | None:
+    """A calibrated network from the labelled windows of all texts; None without both kinds.
+
+    Only its weights and counts of its outputs reach Spark's driver.  The same texts give the same network.
     """
-    hashed = docs.filter(F.col(text_column).isNotNull()).select(
-        text_column, F.xxhash64(text_column).alias("hash"),
-        F.col(text_column).rlike("(?i)" + "|".join((*_ASSIGN_NAMES, "AKIA"))).alias("names"))
-    lowest = Window.partitionBy("names").orderBy("hash")
-    last = (hashed.select("names", "hash").distinct().withColumn("n", F.row_number().over(lowest))
-            .filter(F.col("n") <= size).groupBy("names").agg(F.max("hash").alias("last")).collect())
-    chosen = [(F.col("hash") <= r["last"]) & (F.col("names") == r["names"]) for r in last]
-    return hashed.filter(reduce(or_, chosen, F.lit(False))).select(text_column)
-
-
-def learn(docs: DataFrame, text_column: str = "text") -> Network | None:
-    """Trains on a bounded sample: at most SAMPLE_DOCUMENTS secrets and as many other tokens from ``sample_texts``."""
-    windows = per_text(lambda: labelled_windows, "array<struct<codes binary, secret boolean>>", text_column)
-    lowest = Window.partitionBy("secret").orderBy(F.xxhash64("codes"), "codes")
-    rows = (sample_texts(docs, text_column).select(F.explode(windows).alias("w")).select("w.*").distinct()
-            .withColumn("n", F.row_number().over(lowest)).filter(F.col("n") <= SAMPLE_DOCUMENTS)
-            .orderBy("secret", "n").collect())
-    if not rows:
+    windows = stored(all_windows(docs, text_column), "secret-windows")
+    sizes = {(r["held"], r["secret"]): r["count"] for r in windows.groupBy("held", "secret").count().collect()}
+    if len(sizes) < 4:
         return None
-    return train(np.stack([np.frombuffer(bytes(r.codes), np.uint8) for r in rows]), np.array([r.secret for r in rows]))
+    size = sizes[False, True] + sizes[False, False]
+    share = sizes[False, True] / size
+    parts = -(-size // PART)
+    # A given number of partitions is kept: parts are small, but training them takes time.
+    shown = windows.filter("not held").withColumn("part", F.pmod(F.xxhash64("codes"), F.lit(parts))).repartition(parts, "part")
+    network = Network.fresh(np.random.default_rng(seed))
+
+    for turn in range(ROUNDS):
+        # Decimals add up to the same mean in any order.
+        copies = shown.groupBy("part").applyInPandas(_fitter(network, share, (seed, turn)), "place int, weight double")
+        mean = copies.groupBy("place").agg(
+            F.avg(F.col("weight").cast("decimal(24,14)")).cast("double").alias("weight"))
+        network = network.with_weights(np.array([r["weight"] for r in sorted(mean.collect())]))
+
+    def outputs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for codes in batches:
+            logits = np.clip(network.logits(as_codes(codes)), -LARGEST, LARGEST)
+            yield pd.Series(np.floor(logits * STEPS).astype(int))
+
+    counted = windows.filter("held").select("secret", F.pandas_udf(outputs, "int")("codes").alias("output")).groupBy(
+        "output", "secret").count().orderBy("output", "secret").toPandas()
+    network.calibrate(counted["output"].to_numpy(float) / STEPS, counted["secret"].to_numpy(float),
+                      counted["count"].to_numpy(float), recall)
+    return network
 
 
 def scanner(network: Network | None) -> Callable[[str | None], tuple]:

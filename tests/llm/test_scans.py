@@ -104,6 +104,23 @@ def test_network_learns_random_tokens():
     assert credentials.train(codes[:5], truth[:5]) is None
 
 
+def test_network_learns_from_all_texts(spark, monkeypatch):
+    """More texts than one part holds; each has a made-up secret and a plain token of its own."""
+    monkeypatch.setattr(credentials, "PART", 2000)
+    rng = random.Random(5)
+    texts = [f"token = {''.join(rng.choices('0123456789abcdefghijklmnopqrstuvwxyz', k=32))} and "
+             + "-".join(rng.choices(["part", "item", "file", "page"], k=6)) + f"-{i}" for i in range(3000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    expected = {w for t in texts for w in credentials.labelled_windows(t)}
+    read = credentials.all_windows(docs).collect()
+    assert {(bytes(r.codes), r.secret) for r in read} == expected and len(read) == len(expected) == 2 * len(texts)
+    network = credentials.learn(docs)
+    held = [r for r in read if r.held]
+    found = network.probabilities(credentials.as_codes([r.codes for r in held])) >= network.threshold
+    truth = np.array([r.secret for r in held])
+    assert found[truth].mean() >= 0.99 and found[~truth].mean() < 0.05
+
+
 def test_threshold_keeps_the_asked_recall():
     rng = random.Random(2)
     plain, random_token = "part-item-file-page-part-1", "0123456789abcdefghijklmnopqrstuvwxyz"
