@@ -96,11 +96,13 @@ def refresh_mart(mart: VersionedTable, batch: DataFrame) -> MartRefresh:
     return MartRefresh(upserted, total, mart.current_path() or "")
 
 
-def refresh_mart_incrementally(history: AppendTable, days: PartitionedTable, mart: VersionedTable) -> MartRefresh:
+def refresh_mart_incrementally(history: AppendTable, days: PartitionedTable, mart: VersionedTable,
+                               every_product: bool = False) -> MartRefresh:
     """Bring the mart up to date after a load, reading the load alone and not the history before it.
 
     The stored daily prices take in the newest segment; the products in it are then summarised from their
-    days.  The first run has no stored days yet and takes in the whole history.
+    days, or with ``every_product`` all products are.  The first run has no stored days yet and takes in the
+    whole history.
     """
     if not days.exists():
         days.replace(rollup.daily_prices(history.read()))
@@ -110,7 +112,7 @@ def refresh_mart_incrementally(history: AppendTable, days: PartitionedTable, mar
     else:
         products = history.read_segment(history.last_segment)
         rollup.add_to_days(products, days)
-    batch = rollup.summary_of_days(days.read(), products, changed_only=True).select(*MART_COLUMNS)
+    batch = rollup.summary_of_days(days.read(), None if every_product else products, changed_only=True).select(*MART_COLUMNS)
     return refresh_mart(mart, batch)
 
 

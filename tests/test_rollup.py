@@ -53,3 +53,5 @@ def test_an_hourly_run_reads_only_its_own_load(spark, monkeypatch):
         report = mart.refresh_mart_incrementally(history, days, table)
     assert (report.upserted, report.total) == (2, 3)
     assert rows(table.read()) == rows(mart.mart_batch(whole()))
+    load((9, 4, 2, 70))
+    assert mart.refresh_mart_incrementally(history, days, table, every_product=True).upserted == 3
