@@ -2,6 +2,8 @@
 
 import os
 import random
+import sys
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -12,7 +14,7 @@ from pricelens.llm import packing, token_counts
 from pricelens.llm.common import vocabulary_path
 
 ODD = ["", " ", "  a", "a  b ", "it's 'S ſ", " x y　", "a\x1cb\x85c​d", "\r\n\n x\t\ty", "१२३ ½ ²",
-       "é ́a", "<|endoftext|><|endoftext|> a <|endoftext", "ΑΣ ΟΔΟΣ İ", "\U0001f468‍\U0001f469", "0" * 300]
+       "é ́a", "<|endoftext|><|endoftext|> a <|endoftext", "ΑΣ ΟΔΟΣ İ", "\U0001f468‍\U0001f469", "0" * 300, "a\x01b \x01 c\x01"]
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,43 @@ def test_word_ids_match_the_library(texts):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text[:90]
 
 
+def test_remembered_words_take_little_memory(monkeypatch):
+    monkeypatch.setattr(packing, "AT_HAND", 2_000, raising=False)
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdeé1.", k=9)) for _ in range(1000)) for _ in range(200)]
+    path = vocabulary_path(packing.VOCABULARY)
+    word_ids = packing.WordIds(path)
+    tracemalloc.start()
+    try:
+        first = [word_ids.of([text])[0] for text in texts]
+        held = tracemalloc.get_traced_memory()[0] - sum(map(sys.getsizeof, first))
+    finally:
+        tracemalloc.stop()
+    fixed = sum(a.nbytes for a in (word_ids.store.table, word_ids.store.values)) if hasattr(word_ids, "store") else 0
+    assert held - fixed < 2_000_000  # 200,000 words were learned
+    library = Tokenizer.from_file(path)
+    for text, ids in zip(texts[:20], first):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+    learned = []
+    monkeypatch.setattr(word_ids, "_learn", lambda words, learn=word_ids._learn: (learned.extend(words), learn(words)))
+    assert [word_ids.of([text])[0] for text in texts] == first
+    assert len(learned) < 20_000
+
+
+def test_words_survive_a_full_store():
+    store = packing._Store(slots=64, size=100)
+    for i in range(50):
+        words = [b"%d" % n for n in range(i, i + 9)]
+        store.add(words, [w * 2 for w in words])
+        found = store.find([b"other", *words])
+        assert found and all(value == word * 2 for word, value in found.items())
+    store.add([b"long"], [b"x" * 101])
+    assert store.find([b"long"]) == {}
+    store.add([], [])
+    assert store.find([]) == {}
+
+
 def test_pieces_rebuild_each_document(odd_docs, odd_rows, no_docs):
     path = vocabulary_path(packing.VOCABULARY)
     library = Tokenizer.from_file(path)
