@@ -23,7 +23,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,61 +35,17 @@ SLACK = 1 / 64
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
-#: Words that a worker has at hand as Python objects, slots for those it remembers besides, and bytes of their ids.
-AT_HAND, SLOTS, REMEMBERED_BYTES = 300_000, 1 << 22, 32_000_000
+#: Words whose ids a worker remembers before it starts anew.
+REMEMBERED = 1_500_000
 #: Documents tokenised together, and bytes of ids handed back together.
 _TOGETHER, _OUT_BYTES = 500, 8_000_000
 
 _COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-class _Store:
-    """Values of many words in two arrays of fixed size, where a dict would need several times the memory.
-
-    A word's 128-bit hash gives its slot and tells it from others.  A later word may take the slot over,
-    and once there is no more room for values, the store starts anew.
-    """
-
-    def __init__(self, slots: int = SLOTS, size: int = REMEMBERED_BYTES):
-        self.table = np.zeros(slots, [("tag", "<u8"), ("start", "<u4"), ("end", "<u4")])
-        self.values = memoryview(np.empty(size, np.uint8))
-        self.used = 0
-
-    def _places(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        tags, slots = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), "<u8").reshape(-1, 2).T
-        return slots % np.uint64(len(self.table)), tags
-
-    def add(self, words: list[bytes], values: list[bytes]) -> None:
-        joined = b"".join(values)
-        if self.used + len(joined) > len(self.values):
-            self.table[:] = 0
-            self.used = 0
-        if len(joined) > len(self.values):
-            return
-        self.values[self.used:self.used + len(joined)] = joined
-        ends = self.used + np.cumsum([0, *map(len, values)])
-        self.used += len(joined)
-        slots, tags = self._places(words)
-        rows = np.empty(len(words), self.table.dtype)
-        rows["tag"], rows["start"], rows["end"] = tags, ends[:-1], ends[1:]
-        self.table[slots] = rows
-
-    def find(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Those of the words that are here, with their values."""
-        slots, tags = self._places(words)
-        rows = self.table[slots]
-        here = np.flatnonzero(rows["tag"] == tags)
-        places = zip(here.tolist(), rows["start"][here].tolist(), rows["end"][here].tolist())
-        return {words[i]: bytes(self.values[start:end]) for i, start, end in places}
-
-
 class WordIds:
     """Token ids as little-endian unsigned 32-bit numbers, for vocabularies that drop white
-    space: a text's ids are then those of its words, and words repeat.
-
-    Words of the latest texts are at hand in a dict.  The others go to a compact store, because
-    a worker keeps them for its later tasks, and meanwhile other work needs the memory.
-    """
+    space: a text's ids are then those of its words, and words repeat."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
@@ -98,25 +53,16 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        self.learned: list[bytes] = []  # of the known words, those not from the store
-        self.store = _Store()
 
     def of(self, texts: list[str | None]) -> list[bytes]:
         words = [(text or "").encode().split() for text in texts]
-        if len(self.known) > AT_HAND:
-            self._put_away()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         new = list(set().union(*words).difference(self.known))
-        self.known.update(self.store.find(new))
-        new = [w for w in new if w not in self.known]
         for at in range(0, len(new), 200):
             self._learn(new[at:at + 200])
-        self.learned += new
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
-    def _put_away(self) -> None:
-        self.store.add(self.learned, [self.known[w] for w in self.learned])
-        self.known, self.learned = {}, []
-
     def _learn(self, words: list[bytes]) -> None:
         """Tokenises new words as one text, which is faster than one by one, and parts the ids by where they stand."""
         plain = [w.decode() for w in words]
